@@ -42,11 +42,28 @@ def l2_norm(a) -> Column:
 
 
 def normalize(a, floor: float = NORM_FLOOR) -> Column:
-    """The vector divided by ``max(norm, floor)``; null stays null."""
+    """The vector divided by ``max(norm, floor)``; null stays null.
+
+    The norm is an expression inside the element lambda, so it is evaluated
+    per element; use ``with_normalized`` on DataFrames to compute it once.
+    """
     n = F.greatest(l2_norm(a), F.lit(floor))
     return F.transform(_c(a), lambda x: x.cast("double") / n)
 
 
+def with_normalized(df, vec: str, out: str | None = None, floor: float = NORM_FLOOR):
+    """``df`` with ``out`` = ``vec`` divided by ``max(norm, floor)`` in double.
+
+    The norm is its own column and is referenced twice, so Spark keeps it as
+    a separate projection and computes it once per row.
+    """
+    out = out or vec
+    step = df.withColumn("_norm", F.greatest(l2_norm(vec), F.lit(floor)))
+    n = F.col("_norm")
+    scaled = F.when(n.isNull(), F.lit(None)).otherwise(F.transform(F.col(vec), lambda x: x.cast("double") / n))
+    return step.withColumn(out, scaled).drop("_norm")
+
+
 def is_zero(a) -> Column:
     return F.forall(_c(a), lambda x: x == 0)
 

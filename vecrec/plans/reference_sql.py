@@ -113,3 +113,197 @@ RANKING_METRICS_SQL = STAND_IN_RETRIEVAL_EVAL_SQL
 RECALL_AT_K_SQL = f"{_STAND_IN} SELECT CAST(k AS INTEGER) AS k, CAST(value AS DOUBLE) AS value FROM metrics WHERE metric = 'recall'"
 NDCG_AT_K_SQL = f"{_STAND_IN} SELECT CAST(k AS INTEGER) AS k, CAST(value AS DOUBLE) AS value FROM metrics WHERE metric = 'ndcg'"
 MRR_SQL = f"{_STAND_IN} SELECT CAST(value AS DOUBLE) AS value FROM metrics WHERE metric = 'mrr'"
+
+# ------------------------------------------------------------------ features
+
+_USER_STATS = """
+user_stats AS (
+  SELECT pinner_id, count(*) AS total_interactions,
+         count(*) FILTER (WHERE interaction_type = 'save') AS total_saves,
+         count(*) FILTER (WHERE interaction_type = 'click') AS total_clicks,
+         count(*) FILTER (WHERE interaction_type = 'close_up') AS total_closeups,
+         avg(weight) AS avg_weight, count(DISTINCT pin_id) AS unique_pins
+  FROM prepared GROUP BY pinner_id
+)"""
+
+_ITEM_STATS = """
+item_stats AS (
+  SELECT pin_id, count(*) AS interaction_count, count(DISTINCT pinner_id) AS unique_users, avg(weight) AS avg_weight
+  FROM prepared GROUP BY pin_id
+)"""
+
+_ENRICHED = f"""{_PREPARED}, {_USER_STATS}, {_ITEM_STATS},
+enriched_users AS (
+  SELECT p.pinner_id,
+         coalesce(p.account_age_days, 0) AS account_age_days, coalesce(p.num_boards, 0) AS num_boards,
+         coalesce(p.num_pins_saved, 0) AS num_pins_saved, coalesce(p.is_mobile, 0) AS is_mobile,
+         coalesce(s.total_interactions, 0) AS total_interactions, coalesce(s.total_saves, 0) AS total_saves,
+         coalesce(s.total_clicks, 0) AS total_clicks, coalesce(s.total_closeups, 0) AS total_closeups,
+         CAST(coalesce(s.avg_weight, 0) AS DOUBLE) AS avg_weight, coalesce(s.unique_pins, 0) AS unique_pins
+  FROM pinners p LEFT JOIN user_stats s USING (pinner_id)
+),
+enriched_items AS (
+  SELECT p.pin_id, coalesce(p.num_saves, 0) AS num_saves, coalesce(p.num_clicks, 0) AS num_clicks,
+         coalesce(p.is_promoted, 0) AS is_promoted, coalesce(p.has_price, 0) AS has_price,
+         coalesce(p.content_length, 0) AS content_length,
+         coalesce(s.interaction_count, 0) AS interaction_count, coalesce(s.unique_users, 0) AS unique_users,
+         CAST(coalesce(s.avg_weight, 0) AS DOUBLE) AS avg_weight
+  FROM pins p LEFT JOIN item_stats s USING (pin_id)
+)"""
+
+USER_ENGAGEMENT_SQL = f"WITH {_PREPARED}, {_USER_STATS} SELECT pinner_id, total_interactions, total_saves, total_clicks, total_closeups, CAST(avg_weight AS DOUBLE) AS avg_weight, unique_pins FROM user_stats"
+ITEM_ENGAGEMENT_SQL = f"WITH {_PREPARED}, {_ITEM_STATS} SELECT pin_id, interaction_count, unique_users, CAST(avg_weight AS DOUBLE) AS avg_weight FROM item_stats"
+ENRICH_USERS_SQL = f"WITH {_ENRICHED} SELECT * FROM enriched_users"
+ENRICH_ITEMS_SQL = f"WITH {_ENRICHED} SELECT * FROM enriched_items"
+
+
+def _scaled(col: str, table: str) -> str:
+    return (
+        f"(CAST({col} AS DOUBLE) - min(CAST({col} AS DOUBLE)) OVER ()) / "
+        f"((max(CAST({col} AS DOUBLE)) OVER () - min(CAST({col} AS DOUBLE)) OVER ()) + 1e-8)"
+    )
+
+
+_USER_SCALED = ["total_interactions", "total_saves", "total_clicks", "total_closeups", "avg_weight", "unique_pins",
+                "account_age_days", "num_boards", "num_pins_saved", "is_mobile"]
+_ITEM_SCALED = ["interaction_count", "unique_users", "avg_weight", "num_saves", "num_clicks", "is_promoted"]
+
+MINMAX_SCALE_SQL = f"""WITH {_ENRICHED}
+SELECT pinner_id, {', '.join(f"{_scaled(c, 'enriched_users')} AS {c}" for c in ['total_interactions', 'avg_weight', 'account_age_days', 'num_pins_saved'])}
+FROM enriched_users"""
+
+FEATURE_SCALE_STATS_SQL = f"""WITH {_ENRICHED}
+{' UNION ALL '.join(f"SELECT 'pinner' AS entity, '{c}' AS feature, CAST(min({c}) AS DOUBLE) AS min, CAST(max({c}) AS DOUBLE) AS max FROM enriched_users" for c in _USER_SCALED)}
+UNION ALL
+{' UNION ALL '.join(f"SELECT 'pin', '{c}', CAST(min({c}) AS DOUBLE), CAST(max({c}) AS DOUBLE) FROM enriched_items" for c in _ITEM_SCALED)}
+"""
+
+# Wide columns gathered in category_id order (or by numeric suffix for content).
+_VECTORS = f"""{_ENRICHED},
+interests AS (
+  SELECT u.pinner_id, list(CAST(u.value AS DOUBLE) ORDER BY c.category_id) AS interests
+  FROM (UNPIVOT pinners ON COLUMNS('^interest_') INTO NAME col VALUE value) u
+  JOIN categories c ON u.col = 'interest_' || c.category GROUP BY u.pinner_id
+),
+labels AS (
+  SELECT u.pin_id, list(CAST(u.value AS DOUBLE) ORDER BY c.category_id) AS labels
+  FROM (UNPIVOT pins ON COLUMNS('^cat_') INTO NAME col VALUE value) u
+  JOIN categories c ON u.col = 'cat_' || c.category GROUP BY u.pin_id
+),
+content AS (
+  SELECT pin_id, list(CAST(value AS DOUBLE) ORDER BY CAST(substr(col, 8) AS INTEGER)) AS content
+  FROM (UNPIVOT pins ON COLUMNS('^visual_') INTO NAME col VALUE value) GROUP BY pin_id
+),
+scaled_users AS (
+  SELECT pinner_id, [{', '.join(_scaled(c, 'enriched_users') for c in _USER_SCALED)}] AS tail FROM enriched_users
+),
+scaled_items AS (
+  SELECT pin_id, [{', '.join(_scaled(c, 'enriched_items') for c in _ITEM_SCALED)}] AS tail FROM enriched_items
+),
+user_vectors AS (
+  SELECT s.pinner_id, list_concat(i.interests, s.tail) AS features FROM scaled_users s JOIN interests i USING (pinner_id)
+),
+item_vectors AS (
+  SELECT s.pin_id, list_concat(list_concat(l.labels, c.content), s.tail) AS features
+  FROM scaled_items s JOIN labels l USING (pin_id) JOIN content c USING (pin_id)
+)"""
+
+USER_VECTORS_SQL = f"WITH {_VECTORS} SELECT * FROM user_vectors"
+ITEM_VECTORS_SQL = f"WITH {_VECTORS} SELECT * FROM item_vectors"
+BUILD_FEATURE_TABLES_SQL = f"""WITH {_VECTORS}
+SELECT 'pinner' AS entity, pinner_id AS id, features FROM user_vectors
+UNION ALL SELECT 'pin', pin_id, features FROM item_vectors"""
+TRAINING_PAIRS_SQL = f"""WITH {_VECTORS}
+SELECT t.pinner_id, t.pin_id, t.weight, u.features AS user_features, i.features AS item_features
+FROM prepared t JOIN user_vectors u USING (pinner_id) JOIN item_vectors i USING (pin_id)
+WHERE t.split = 'train'"""
+
+_INTERESTS_ONLY = """
+interests AS (
+  SELECT u.pinner_id, list(CAST(u.value AS DOUBLE) ORDER BY c.category_id) AS interests
+  FROM (UNPIVOT pinners ON COLUMNS('^interest_') INTO NAME col VALUE value) u
+  JOIN categories c ON u.col = 'interest_' || c.category GROUP BY u.pinner_id
+)"""
+
+LOAD_CATALOGUE_VECTORS_SQL = """WITH
+interests AS (
+  SELECT u.pinner_id, list(CAST(u.value AS DOUBLE) ORDER BY c.category_id) AS interests
+  FROM (UNPIVOT pinners ON COLUMNS('^interest_') INTO NAME col VALUE value) u
+  JOIN categories c ON u.col = 'interest_' || c.category GROUP BY u.pinner_id
+),
+labels AS (
+  SELECT u.pin_id, list(CAST(u.value AS DOUBLE) ORDER BY c.category_id) AS labels
+  FROM (UNPIVOT pins ON COLUMNS('^cat_') INTO NAME col VALUE value) u
+  JOIN categories c ON u.col = 'cat_' || c.category GROUP BY u.pin_id
+),
+content AS (
+  SELECT pin_id, list(CAST(value AS FLOAT) ORDER BY CAST(substr(col, 8) AS INTEGER)) AS content
+  FROM (UNPIVOT pins ON COLUMNS('^visual_') INTO NAME col VALUE value) GROUP BY pin_id
+)
+SELECT 'pinner' AS entity, pinner_id AS id, interests, CAST(NULL AS DOUBLE[]) AS categories, CAST(NULL AS FLOAT[]) AS content
+FROM interests
+UNION ALL
+SELECT 'pin', pin_id, NULL, labels, content FROM labels JOIN content USING (pin_id)"""
+
+PROFILE_VECTORS_SQL = f"""WITH {_INTERESTS_ONLY}
+SELECT p.pinner_id, list_concat(i.interests, [0.0, 0.0, 0.0, 0.0, 0.0, 0.0,
+  coalesce(p.account_age_days, 0) / 2000.0, coalesce(p.num_boards, 0) / 50.0,
+  coalesce(p.num_pins_saved, 0) / 5000.0, CAST(coalesce(p.is_mobile, 0) AS DOUBLE)]) AS features
+FROM pinners p JOIN interests i USING (pinner_id)"""
+
+_PICK_WEIGHTS = """
+picks_flat AS (
+  SELECT r.request_id, p.category, coalesce(p.weight, 0.0) AS weight
+  FROM interest_picks r, unnest(coalesce(r.picks, [])) AS t(p)
+),
+totals AS (
+  SELECT r.request_id, CASE WHEN coalesce(sum(f.weight), 0) = 0 THEN 1.0 ELSE sum(f.weight) END AS total
+  FROM interest_picks r LEFT JOIN picks_flat f USING (request_id) GROUP BY r.request_id
+),
+pick_weights AS (
+  SELECT t.request_id, c.category_id, c.category,
+         coalesce((SELECT sum(f.weight) FROM picks_flat f WHERE f.request_id = t.request_id AND f.category = c.category), 0.0) / t.total AS weight
+  FROM totals t, categories c
+)"""
+
+CUSTOM_INTEREST_VECTORS_SQL = f"""WITH {_PICK_WEIGHTS}
+SELECT request_id, list_concat(list(weight ORDER BY category_id), [0.0,0.0,0.0,0.0,0.0,0.0,0.0,0.0,0.0,0.0]) AS features
+FROM pick_weights GROUP BY request_id"""
+
+CUSTOM_TOP_INTERESTS_SQL = f"""WITH {_PICK_WEIGHTS},
+ranked AS (
+  SELECT request_id, category, weight,
+         row_number() OVER (PARTITION BY request_id ORDER BY weight DESC, category_id) AS position
+  FROM pick_weights
+)
+SELECT request_id, CAST(position AS INTEGER) AS position, category, weight FROM ranked WHERE position <= 6 AND weight > 0.005"""
+
+_LONG_INTERESTS = """
+long_interests AS (
+  SELECT u.pinner_id, c.category_id, c.category, CAST(u.value AS DOUBLE) AS value
+  FROM (UNPIVOT pinners ON COLUMNS('^interest_') INTO NAME col VALUE value) u
+  JOIN categories c ON u.col = 'interest_' || c.category
+)"""
+
+TOP_INTERESTS_SQL = f"""WITH {_LONG_INTERESTS},
+ranked AS (
+  SELECT pinner_id, category, value AS weight,
+         row_number() OVER (PARTITION BY pinner_id ORDER BY value DESC, category_id) AS position
+  FROM long_interests
+)
+SELECT pinner_id, CAST(position AS INTEGER) AS position, category, weight FROM ranked WHERE position <= 6 AND weight > 0.005"""
+
+SPARSIFY_PROFILE_SQL = f"""WITH {_LONG_INTERESTS},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY pinner_id ORDER BY value DESC, category_id) AS r FROM long_interests
+),
+kept AS (
+  SELECT pinner_id, category_id, CASE WHEN r <= 5 THEN value ELSE 0.0 END AS v FROM ranked
+)
+SELECT pinner_id, list(CASE WHEN s > 0 THEN v / s ELSE 0.0 END ORDER BY category_id) AS interests
+FROM (SELECT *, sum(v) OVER (PARTITION BY pinner_id) AS s FROM kept) GROUP BY pinner_id"""
+
+SELECT_USERS_SQL = """
+SELECT p.* FROM pinners p
+WHERE p.pinner_id IN (SELECT pinner_id FROM pin_events WHERE event_id % 50 = 0
+                      UNION SELECT pinner_id + 1 FROM pin_events WHERE event_id % 50 = 0)"""
