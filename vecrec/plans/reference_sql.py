@@ -307,3 +307,158 @@ SELECT_USERS_SQL = """
 SELECT p.* FROM pinners p
 WHERE p.pinner_id IN (SELECT pinner_id FROM pin_events WHERE event_id % 50 = 0
                       UNION SELECT pinner_id + 1 FROM pin_events WHERE event_id % 50 = 0)"""
+
+# ------------------------------------------------------------------- reports
+
+_ANNOTATED = f"""{_EXACT_TOPK},
+annotated AS (
+  SELECT e.pinner_id, e.rank, e.pin_id, e.score, coalesce(p.primary_category, 'unknown') AS category
+  FROM exact e LEFT JOIN pins p USING (pin_id)
+)"""
+
+ANNOTATE_RESULTS_SQL = f"WITH {_ANNOTATED} SELECT * FROM annotated"
+
+RESULT_REPORT_SQL = f"""WITH {_EXACT_TOPK}
+SELECT e.pinner_id, e.rank, e.pin_id, p.primary_category AS category, round_even(e.score, 4) AS score4,
+       format('{{:,}}', p.num_saves) AS saves, coalesce(p.is_promoted = 1, false) AS promoted
+FROM exact e JOIN pins p USING (pin_id)"""
+
+CATEGORY_MIX_SQL = f"""WITH {_ANNOTATED},
+counts AS (SELECT pinner_id, category, count(*) AS pins FROM annotated GROUP BY 1, 2)
+SELECT pinner_id, category, pins,
+       CAST(row_number() OVER (PARTITION BY pinner_id ORDER BY pins DESC, category COLLATE "C") AS INTEGER) AS position
+FROM counts"""
+
+SCORE_BY_RANK_SQL = f"""WITH {_EXACT_TOPK}
+SELECT rank, avg(score) AS mean_score, min(score) AS min_score, max(score) AS max_score, count(*) AS rows
+FROM exact GROUP BY rank"""
+
+_UNIT = "list_transform(CAST({v} AS DOUBLE[]), lambda x: x / greatest(sqrt(list_sum(list_transform(CAST({v} AS DOUBLE[]), lambda y: y * y))), 1e-12))"
+
+SIMILARITY_MATRIX_SQL = f"""WITH {_EXACT_TOPK},
+members AS (
+  SELECT e.pinner_id, e.rank AS pos, {_UNIT.format(v='c.embedding')} AS u
+  FROM exact e JOIN pin_embeddings c USING (pin_id) WHERE e.rank <= 8
+  UNION ALL
+  SELECT q.pinner_id, 0, {_UNIT.format(v='q.embedding')}
+  FROM pinner_embeddings q WHERE q.pinner_id IN (SELECT pinner_id FROM exact)
+)
+SELECT a.pinner_id, CAST(a.pos AS INTEGER) AS pos_a, CAST(b.pos AS INTEGER) AS pos_b,
+       list_dot_product(a.u, b.u) AS cosine
+FROM members a JOIN members b USING (pinner_id)"""
+
+_QUALITY = """
+SELECT '{name}' AS store, count(*) AS rows,
+  count(*) FILTER (WHERE embedding IS NULL) AS null_vectors,
+  count(*) FILTER (WHERE embedding IS NOT NULL AND len(embedding) <> 64) AS wrong_width,
+  count(*) FILTER (WHERE len(embedding) = 64 AND list_max(list_transform(embedding, lambda x: abs(x))) = 0) AS zero_vectors,
+  count(*) FILTER (WHERE len(embedding) = 64 AND list_max(list_transform(embedding, lambda x: abs(x))) > 0
+                   AND abs(sqrt(list_sum(list_transform(CAST(embedding AS DOUBLE[]), lambda x: x * x))) - 1) > 1e-3) AS off_unit
+FROM {table}"""
+
+EMBEDDING_QUALITY_REPORT_SQL = f"""
+SELECT *, rows - null_vectors - wrong_width - zero_vectors - off_unit AS usable FROM (
+{_QUALITY.format(name='pin', table='pin_embeddings')}
+UNION ALL
+{_QUALITY.format(name='pinner', table='pinner_embeddings')})"""
+
+EMBEDDING_STORE_SQL = "SELECT pin_id, embedding FROM pin_embeddings"
+
+L2_NORMALIZE_SQL = f"SELECT pin_id, CASE WHEN embedding IS NULL THEN NULL ELSE {_UNIT.format(v='embedding')} END AS embedding FROM pin_embeddings"
+
+DATASET_SUMMARY_SQL = f"""WITH {_PREPARED}
+SELECT 'train_rows' AS name, CAST(count(*) FILTER (WHERE split = 'train') AS BIGINT) AS value FROM prepared
+UNION ALL SELECT 'val_rows', count(*) FILTER (WHERE split = 'val') FROM prepared
+UNION ALL SELECT 'test_rows', count(*) FILTER (WHERE split = 'test') FROM prepared
+UNION ALL SELECT 'pinners', count(*) FROM pinners
+UNION ALL SELECT 'pins', count(*) FROM pins
+UNION ALL SELECT 'indexed_vectors', count(embedding) FROM pin_embeddings
+UNION ALL SELECT 'pinner_feature_width', 40
+UNION ALL SELECT 'pin_feature_width', 164"""
+
+PARAMETER_COUNT_SQL = """
+SELECT tower, CAST(sum(list_product(shape)) AS BIGINT) AS parameters FROM tower_params GROUP BY tower
+UNION ALL SELECT 'total', CAST(sum(list_product(shape)) AS BIGINT) FROM tower_params"""
+
+MODEL_STORE_SQL = """
+SELECT param, shape, vals, 40 AS user_input_width, 164 AS item_input_width, 64 AS embedding_width FROM tower_params"""
+
+# ------------------------------------------------------------ inverted file
+
+# Category centroids: normalised mean of the non-null, non-zero pin embeddings per primary category.
+_CENTROIDS = """
+usable AS (
+  SELECT e.pin_id, p.primary_category_id AS cell_id, e.embedding FROM pin_embeddings e JOIN pins p USING (pin_id)
+  WHERE e.embedding IS NOT NULL AND list_max(list_transform(e.embedding, lambda x: abs(x))) > 0
+    AND p.primary_category_id IN (SELECT category_id FROM categories)
+),
+dims AS (
+  SELECT cell_id, d, avg(v) AS v FROM (
+    SELECT cell_id, CAST(unnest(embedding) AS DOUBLE) AS v, generate_subscripts(embedding, 1) AS d FROM usable
+  ) GROUP BY cell_id, d
+),
+centroids AS (
+  SELECT cell_id, list(v / greatest(n, 1e-12) ORDER BY d) AS centroid FROM (
+    SELECT *, sqrt(sum(v * v) OVER (PARTITION BY cell_id)) AS n FROM dims
+  ) GROUP BY cell_id
+),
+assigned AS (
+  SELECT cell_id, pin_id, embedding FROM (
+    SELECT c.cell_id, e.pin_id, e.embedding,
+           row_number() OVER (PARTITION BY e.pin_id ORDER BY list_dot_product(CAST(e.embedding AS DOUBLE[]), c.centroid) DESC, c.cell_id) AS r
+    FROM pin_embeddings e, centroids c WHERE e.embedding IS NOT NULL
+  ) WHERE r = 1
+)"""
+
+IVF_ASSIGN_SQL = f"WITH {_CENTROIDS} SELECT CAST(cell_id AS BIGINT) AS cell_id, pin_id, embedding FROM assigned"
+
+IVF_CELL_SIZES_SQL = f"""WITH {_CENTROIDS},
+sizes AS (SELECT c.cell_id, count(a.pin_id) AS pins FROM centroids c LEFT JOIN assigned a USING (cell_id) GROUP BY c.cell_id)
+SELECT CAST(cell_id AS BIGINT) AS cell_id, pins, pins / sum(pins) OVER () AS share FROM sizes"""
+
+INDEX_STORE_SQL = f"""WITH {_CENTROIDS}
+SELECT CAST(a.cell_id AS BIGINT) AS cell_id, a.pin_id, a.embedding, c.centroid FROM assigned a JOIN centroids c USING (cell_id)"""
+
+_IVF_RANKED = f"""{_CENTROIDS},
+probes AS (
+  SELECT q.pinner_id, c.cell_id,
+         row_number() OVER (PARTITION BY q.pinner_id ORDER BY list_dot_product(CAST(q.embedding AS DOUBLE[]), c.centroid) DESC, c.cell_id) AS probe_rank
+  FROM pinner_embeddings q, centroids c WHERE q.embedding IS NOT NULL
+),
+scored AS (
+  SELECT p.pinner_id, p.probe_rank, a.pin_id,
+         list_dot_product(CAST(q.embedding AS DOUBLE[]), CAST(a.embedding AS DOUBLE[])) AS score
+  FROM probes p JOIN assigned a USING (cell_id) JOIN pinner_embeddings q USING (pinner_id)
+)"""
+
+IVF_SEARCH_SQL = f"""WITH {_IVF_RANKED}
+SELECT pinner_id, CAST(rank AS INTEGER) AS rank, pin_id, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY pinner_id ORDER BY score DESC, pin_id) AS rank FROM scored WHERE probe_rank <= 5
+) WHERE rank <= 20"""
+
+IVF_EXACT_OVERLAP_SQL = f"""WITH {_IVF_RANKED},
+nlist AS (SELECT count(*) AS n FROM centroids),
+grid AS (SELECT DISTINCT least(x, (SELECT n FROM nlist)) AS nprobe FROM (VALUES (1), (2), (5), (10), (1000000)) t(x)),
+ranked AS (
+  SELECT g.nprobe, s.pinner_id, s.pin_id,
+         row_number() OVER (PARTITION BY g.nprobe, s.pinner_id ORDER BY s.score DESC, s.pin_id) AS rank
+  FROM grid g JOIN scored s ON s.probe_rank <= g.nprobe
+),
+exact AS (SELECT pinner_id, pin_id FROM ranked WHERE nprobe = (SELECT n FROM nlist) AND rank <= 20),
+overlap AS (
+  SELECT g.nprobe, e.pinner_id,
+         count(r.pin_id) * 1.0 / count(*) AS share
+  FROM grid g CROSS JOIN exact e
+  LEFT JOIN ranked r ON r.nprobe = g.nprobe AND r.pinner_id = e.pinner_id AND r.pin_id = e.pin_id AND r.rank <= 20
+  GROUP BY g.nprobe, e.pinner_id
+),
+sizes AS (SELECT cell_id, count(*) AS size FROM assigned GROUP BY cell_id),
+probed AS (
+  SELECT g.nprobe, p.pinner_id, sum(coalesce(s.size, 0)) * 1.0 / (SELECT count(*) FROM assigned) AS probed
+  FROM grid g JOIN probes p ON p.probe_rank <= g.nprobe LEFT JOIN sizes s USING (cell_id)
+  GROUP BY g.nprobe, p.pinner_id
+)
+SELECT CAST(g.nprobe AS INTEGER) AS nprobe,
+       (SELECT avg(share) FROM overlap o WHERE o.nprobe = g.nprobe) AS overlap,
+       (SELECT avg(probed) FROM probed p WHERE p.nprobe = g.nprobe) AS probed_share
+FROM grid g"""
