@@ -462,3 +462,52 @@ SELECT CAST(g.nprobe AS INTEGER) AS nprobe,
        (SELECT avg(share) FROM overlap o WHERE o.nprobe = g.nprobe) AS overlap,
        (SELECT avg(probed) FROM probed p WHERE p.nprobe = g.nprobe) AS probed_share
 FROM grid g"""
+
+# ------------------------------------------------------------------ batches
+
+_BATCHED = f"""{_PREPARED},
+batch_rows AS (
+  SELECT t.pinner_id, t.pin_id, t.weight, u.embedding AS u, c.embedding AS v,
+         row_number() OVER (ORDER BY t.pinner_id, t.pin_id) - 1 AS rn
+  FROM prepared t JOIN pinner_embeddings u USING (pinner_id) JOIN pin_embeddings c USING (pin_id)
+  WHERE t.split = 'train' AND u.embedding IS NOT NULL AND c.embedding IS NOT NULL
+),
+batched AS (SELECT *, rn // 256 AS batch_id, CAST(rn % 256 AS INTEGER) AS pos FROM batch_rows),
+pair_scores AS (
+  SELECT a.batch_id, a.pos AS i, b.pos AS j, a.weight AS w,
+         list_dot_product(CAST(a.u AS DOUBLE[]), CAST(b.v AS DOUBLE[])) AS s
+  FROM batched a JOIN batched b USING (batch_id)
+)"""
+
+_TEMPERATURE = "(SELECT least(greatest(CAST(vals[1] AS DOUBLE), 0.01), 1.0) FROM tower_params WHERE param = 'model.temperature')"
+
+CONTRASTIVE_LOSS_SQL = f"""WITH {_BATCHED},
+scaled AS (SELECT *, s / {_TEMPERATURE} AS z FROM pair_scores),
+rows_loss AS (
+  SELECT batch_id, i, any_value(w) AS w,
+         max(z) + ln(sum(exp(z - m))) - max(z) FILTER (WHERE i = j) AS l
+  FROM (SELECT *, max(z) OVER (PARTITION BY batch_id, i) AS m FROM scaled)
+  GROUP BY batch_id, i
+)
+SELECT CAST(batch_id AS BIGINT) AS batch_id, CAST(count(*) AS INTEGER) AS rows, avg(l) AS mean_loss,
+       sum(w * l) / sum(w) AS weighted_loss
+FROM rows_loss GROUP BY batch_id"""
+
+HARD_NEGATIVES_SQL = f"""WITH {_BATCHED},
+sizes AS (SELECT batch_id, count(*) AS n FROM batched GROUP BY batch_id),
+ranked AS (
+  SELECT p.batch_id, p.i, p.j, p.s, floor(z.n * 0.3) AS m,
+         row_number() OVER (PARTITION BY p.batch_id, p.i ORDER BY p.s DESC, p.j) AS neg_rank
+  FROM pair_scores p JOIN sizes z USING (batch_id) WHERE p.i <> p.j
+)
+SELECT CAST(batch_id AS BIGINT) AS batch_id, i AS pos, CAST(neg_rank AS INTEGER) AS neg_rank, j AS neg_pos, s AS score
+FROM ranked WHERE neg_rank <= m"""
+
+MARGIN_VIOLATIONS_SQL = f"""WITH {_BATCHED},
+diag AS (SELECT batch_id, i, s AS sii FROM pair_scores WHERE i = j),
+per_batch AS (
+  SELECT p.batch_id, count(*) FILTER (WHERE p.i <> p.j AND p.s > d.sii) AS violations
+  FROM pair_scores p JOIN diag d USING (batch_id, i) GROUP BY p.batch_id
+)
+SELECT CAST(batch_id AS BIGINT) AS batch_id, violations FROM per_batch
+UNION ALL SELECT -1, CAST(coalesce(sum(violations), 0) AS BIGINT) FROM per_batch"""
