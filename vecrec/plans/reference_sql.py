@@ -511,3 +511,26 @@ per_batch AS (
 )
 SELECT CAST(batch_id AS BIGINT) AS batch_id, violations FROM per_batch
 UNION ALL SELECT -1, CAST(coalesce(sum(violations), 0) AS BIGINT) FROM per_batch"""
+
+# ---------------------------------------------------------------- affinity
+
+AFFINITY_SCORES_SQL = """WITH
+interests AS (
+  SELECT u.pinner_id, list(coalesce(CAST(u.value AS DOUBLE), 0) ORDER BY c.category_id) AS v
+  FROM (UNPIVOT pinners ON COLUMNS('^interest_') INTO NAME col VALUE value) u
+  JOIN categories c ON u.col = 'interest_' || c.category GROUP BY u.pinner_id
+),
+labels AS (
+  SELECT u.pin_id, list(coalesce(CAST(u.value AS DOUBLE), 0) ORDER BY c.category_id) AS v
+  FROM (UNPIVOT pins ON COLUMNS('^cat_') INTO NAME col VALUE value) u
+  JOIN categories c ON u.col = 'cat_' || c.category GROUP BY u.pin_id
+),
+pairs AS (
+  SELECT i.pinner_id, l.pin_id, list_dot_product(i.v, l.v) AS score FROM interests i, labels l
+),
+probs AS (
+  SELECT *, greatest(score, 1e-8) / sum(greatest(score, 1e-8)) OVER (PARTITION BY pinner_id) AS prob FROM pairs
+)
+SELECT pinner_id, CAST(rank AS INTEGER) AS rank, pin_id, score, prob FROM (
+  SELECT *, row_number() OVER (PARTITION BY pinner_id ORDER BY prob DESC, pin_id) AS rank FROM probs WHERE score > 0
+) WHERE rank <= 50"""
