@@ -20,14 +20,12 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 def scratch_root(spark: SparkSession) -> str:
     """Return the shared folder for stored tables, setting one only if unset."""
-    root = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getConf().get(_CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="vecrec-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
