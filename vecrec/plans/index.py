@@ -230,7 +230,7 @@ def ivf_search_learned(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def learned_overlap(spark: SparkSession, base: str) -> DataFrame:
+def learned_ivf_overlap(spark: SparkSession, base: str) -> DataFrame:
     """Overlap with exact search of the learned index as nprobe grows."""
     index = build_learned_index(spark, base)
     return overlap_by_nprobe(
