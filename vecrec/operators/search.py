@@ -118,12 +118,14 @@ def block_scores(
     query_block_rows: int = QUERY_BLOCK_ROWS,
     item_block_rows: int = ITEM_BLOCK_ROWS,
     min_tasks: int | None = None,
+    sizes: tuple[int, int] | None = None,
 ):
     """Best ``k`` items per query within every block pair (and group).
 
     Returns ``(frame, merged)``: the kernel's rows ``(_q, _g, _i, score, rank,
     mass)`` and whether each query met a single item block, in which case the
-    in-block ranks are already final.  Queries and items must carry equal
+    in-block ranks are already final.  ``sizes`` gives known (query, item)
+    row counts of an ungrouped search and skips counting them.  Queries and items must carry equal
     widths; rows with a null vector must be filtered out by the caller.
     """
     spark = queries.sparkSession
@@ -132,7 +134,7 @@ def block_scores(
     i = items.select(F.col(iid).cast("bigint").alias("_i"), gq.cast("bigint").alias("_g"), F.col(ivec).alias("_v"))
     tasks = min_tasks or spark.sparkContext.defaultParallelism
     if group is None:
-        nq_rows, ni_rows = q.count(), i.count()
+        nq_rows, ni_rows = sizes if sizes is not None else (q.count(), i.count())
         if nq_rows == 0 or ni_rows == 0:
             return spark.createDataFrame([], _KERNEL_SCHEMA), True
         nb = _blocks(ni_rows, item_block_rows)
