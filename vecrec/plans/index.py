@@ -10,7 +10,7 @@ i.e. inner-product clustering.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vecrec.functions.vectors import is_zero
@@ -64,8 +64,9 @@ def ivf_cell_sizes(spark: SparkSession, base: str) -> DataFrame:
     sized = centroids.select("cell_id").join(counts, "cell_id", "left").select(
         "cell_id", F.coalesce("pins", F.lit(0)).cast("bigint").alias("pins")
     )
-    total = F.sum("pins").over(Window.partitionBy())
-    return sized.select("cell_id", "pins", (F.col("pins") / total).alias("share"))
+    # The filed total is one number, so it is computed once and used as a literal.
+    total = sized.agg(F.sum("pins")).first()[0] or 0
+    return sized.select("cell_id", "pins", (F.col("pins") / F.lit(total)).alias("share"))
 
 
 def ivf_search(spark: SparkSession, base: str) -> DataFrame:
