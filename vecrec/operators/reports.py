@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vecrec.functions.vectors import dot, is_zero, l2_norm, with_normalized
+from vecrec.operators.joins import lookup_join
 
 UNKNOWN = "unknown"
 # Tolerance on the L2 norm of a unit embedding.
@@ -16,7 +17,7 @@ UNIT_TOLERANCE = 1e-3
 def annotate_results(results: DataFrame, pins: DataFrame, key: str = "pinner_id") -> DataFrame:
     """Ranked rows with the pin's category, or 'unknown' outside the catalogue."""
     cats = pins.select("pin_id", F.col("primary_category").alias("category"))
-    return results.join(cats, "pin_id", "left").select(
+    return lookup_join(results, cats, "pin_id", "left", salt_cols=[key, "pin_id"]).select(
         key, "rank", "pin_id", "score", F.coalesce("category", F.lit(UNKNOWN)).alias("category")
     )
 
@@ -24,7 +25,7 @@ def annotate_results(results: DataFrame, pins: DataFrame, key: str = "pinner_id"
 def result_report(results: DataFrame, pins: DataFrame, key: str = "pinner_id") -> DataFrame:
     """Display rows: catalogue pins only (ranks kept), rounded score, formatted saves, promoted flag."""
     meta = pins.select("pin_id", F.col("primary_category").alias("category"), "num_saves", "is_promoted")
-    return results.join(meta, "pin_id").select(
+    return lookup_join(results, meta, "pin_id", salt_cols=[key, "pin_id"]).select(
         key,
         "rank",
         "pin_id",

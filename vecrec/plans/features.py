@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vecrec.operators import features as ops
+from vecrec.operators.joins import hot_keys, lookup_join
 from vecrec.plans.cleaning import interactions
 from vecrec.session import output_dir
 from vecrec.sources import stores
@@ -140,10 +141,13 @@ def training_pairs(spark: SparkSession, base: str) -> DataFrame:
     """Train interactions with both feature vectors; pins outside the catalogue drop out."""
     users, items, _ = stored_features(spark, base)
     train = interactions(spark, base, ["train"]).select("pinner_id", "pin_id", "weight")
-    return (
-        train.join(users.withColumnRenamed("features", "user_features"), "pinner_id")
-        .join(items.withColumnRenamed("features", "item_features"), "pin_id")
-        .select("pinner_id", "pin_id", "weight", "user_features", "item_features")
+    pair = ["pinner_id", "pin_id"]
+    # Pin counts over the train rows bound those after the pinner join.
+    hot_pins = hot_keys(train, "pin_id")
+    with_users = lookup_join(train, users.withColumnRenamed("features", "user_features"), "pinner_id", salt_cols=pair)
+    items = items.withColumnRenamed("features", "item_features")
+    return lookup_join(with_users, items, "pin_id", salt_cols=pair, hot=hot_pins).select(
+        "pinner_id", "pin_id", "weight", "user_features", "item_features"
     )
 
 
