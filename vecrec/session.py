@@ -30,7 +30,7 @@ def scratch_root(spark: SparkSession) -> str:
 
 
 def source_digest(*paths: str) -> str:
-    """A short digest of input paths with their sizes and times.
+    """A short digest of input paths with their sizes, file counts and times.
 
     Stored outputs are keyed by it, together with the library's own source,
     so a job that skips an existing output never returns a result computed
@@ -38,13 +38,16 @@ def source_digest(*paths: str) -> str:
     """
     h = hashlib.sha1()
     h.update(_code_digest().encode())
+    spark = SparkSession.active()
+    conf = spark._jsc.hadoopConfiguration()
     for p in paths:
-        h.update(os.path.abspath(p).encode())
-        try:
-            st = os.stat(p)
-            h.update(f"{st.st_size}:{st.st_mtime_ns}".encode())
-        except OSError:
-            pass
+        path = spark._jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        h.update(str(fs.makeQualified(path)).encode())
+        if fs.exists(path):
+            summary = fs.getContentSummary(path)
+            newest = max((st.getModificationTime() for st in fs.listStatus(path)), default=0)
+            h.update(f"{summary.getLength()}:{summary.getFileCount()}:{newest}".encode())
     return h.hexdigest()[:16]
 
 

@@ -3,13 +3,14 @@ encoder checkpoint and the training history.
 
 Every store is Parquet (JSON for the history) with a declared schema on the
 way back in, so a reader never depends on inference.  Writers replace
-earlier output unless told to keep it.
+earlier output unless told to keep it.  Stores live on whatever file system
+their path names (local, HDFS, object storage): existence checks go through
+Hadoop's FileSystem and even small metadata records are written by Spark.
 """
 
 from __future__ import annotations
 
 import json
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +29,16 @@ SPLIT_SCHEMA = T.StructType(
 )
 
 
+def path_exists(path: str) -> bool:
+    """Whether a path exists on the file system it names."""
+    spark = SparkSession.active()
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p))
+
+
 def exists(path: str) -> bool:
     """Whether a stored table is complete (Spark's success marker is present)."""
-    return os.path.exists(os.path.join(path, "_SUCCESS"))
+    return path_exists(f"{path.rstrip('/')}/_SUCCESS")
 
 
 def write_splits(df: DataFrame, path: str, force: bool = False) -> bool:
@@ -54,15 +62,14 @@ def read_splits(spark: SparkSession, path: str, splits: list[str] | None = None)
 
 
 def write_json(path: str, record: dict) -> None:
-    """A small metadata record beside a stored table."""
-    os.makedirs(os.path.dirname(path), exist_ok=True)
-    with open(path, "w") as fh:
-        json.dump(record, fh, sort_keys=True)
+    """A small metadata record beside a stored table: one JSON text line, replaced on rewrite."""
+    spark = SparkSession.active()
+    line = json.dumps(record, sort_keys=True)
+    spark.createDataFrame([(line,)], "value string").coalesce(1).write.mode("overwrite").text(path)
 
 
 def read_json(path: str) -> dict:
-    with open(path) as fh:
-        return json.load(fh)
+    return json.loads(SparkSession.active().read.text(path).first()["value"])
 
 
 def embedding_schema(key: str, value: T.DataType = T.FloatType()) -> T.StructType:
