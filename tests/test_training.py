@@ -107,3 +107,22 @@ def test_resume_continues_a_stopped_run(spark, tmp_path):
     assert [r.epoch for r in first.collect()] == [1, 2]
     more = ops.fit(train, users, items, val, run, ops.FitConfig(hidden=(8, 8), embedding_width=8, epochs=3, patience=9))
     assert [r.epoch for r in more.collect()] == [1, 2, 3]
+
+
+def test_estimator_fits_and_encodes(spark, tmp_path):
+    from vecrec.operators.estimator import TwoTowerEstimator
+
+    train, users, items, inter = planted(spark, users=60, events=6)
+    val = inter.filter("split = 'val'").select("pinner_id", "pin_id")
+    est = TwoTowerEstimator(users, items, val, hidden=[8, 8], embeddingWidth=8, epochs=2, runDir=str(tmp_path / "est"))
+    model = est.fit(train)
+    assert [r.epoch for r in model.history.collect()] == [1, 2]
+    assert model.getOrDefault(model.epochs) == 2
+    u = model.transform(users).collect()
+    assert len(u) == 60 and all(abs(sum(x * x for x in r.embedding) - 1) < 1e-5 for r in u)
+    v = model.setTower("item").transform(items)
+    assert v.columns == ["pin_id", "embedding"] and v.count() == 200
+    want = {r.tower: r.parameters for r in model.parameter_count().collect()}
+    assert want["total"] == want["user"] + want["item"] + want.get("model", 0)
+    with pytest.raises(TypeError):
+        TwoTowerEstimator(users, items, epochz=3)
