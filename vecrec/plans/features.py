@@ -46,12 +46,18 @@ def item_engagement(spark: SparkSession, base: str) -> DataFrame:
     return ops.item_engagement(interactions(spark, base), pairs_unique=True)
 
 
-def _enriched_users(spark: SparkSession, base: str, keep: list[str] | None = None) -> DataFrame:
-    return ops.enrich_users(read_table(spark, base, "pinners"), user_engagement(spark, base), keep)
+def _enriched_users(
+    spark: SparkSession, base: str, keep: list[str] | None = None, engagement: DataFrame | None = None
+) -> DataFrame:
+    stats = engagement if engagement is not None else user_engagement(spark, base)
+    return ops.enrich_users(read_table(spark, base, "pinners"), stats, keep)
 
 
-def _enriched_items(spark: SparkSession, base: str, keep: list[str] | None = None) -> DataFrame:
-    return ops.enrich_items(read_table(spark, base, "pins"), item_engagement(spark, base), keep)
+def _enriched_items(
+    spark: SparkSession, base: str, keep: list[str] | None = None, engagement: DataFrame | None = None
+) -> DataFrame:
+    stats = engagement if engagement is not None else item_engagement(spark, base)
+    return ops.enrich_items(read_table(spark, base, "pins"), stats, keep)
 
 
 def enrich_users(spark: SparkSession, base: str) -> DataFrame:
@@ -69,9 +75,11 @@ def minmax_scale(spark: SparkSession, base: str) -> DataFrame:
     return ops.minmax_scale(_enriched_users(spark, base), "pinner_id", SCALED_USER_COLUMNS, "pinner")
 
 
-def _stats(spark: SparkSession, base: str) -> DataFrame:
-    users = ops.scale_stats(_enriched_users(spark, base), ops.USER_SCALED, "pinner")
-    items = ops.scale_stats(_enriched_items(spark, base), ops.ITEM_SCALED, "pin")
+def _stats(
+    spark: SparkSession, base: str, user_stats: DataFrame | None = None, item_stats: DataFrame | None = None
+) -> DataFrame:
+    users = ops.scale_stats(_enriched_users(spark, base, engagement=user_stats), ops.USER_SCALED, "pinner")
+    items = ops.scale_stats(_enriched_items(spark, base, engagement=item_stats), ops.ITEM_SCALED, "pin")
     return users.unionByName(items)
 
 
@@ -80,31 +88,40 @@ def feature_scale_stats(spark: SparkSession, base: str) -> DataFrame:
     return _stats(spark, base)
 
 
-def _user_vectors(spark: SparkSession, base: str, stats: dict) -> DataFrame:
+def _user_vectors(spark: SparkSession, base: str, stats: dict, engagement: DataFrame | None = None) -> DataFrame:
     vocab = vocabulary(spark, base)
-    return ops.user_vectors(_enriched_users(spark, base, interest_columns(vocab)), vocab, stats)
+    return ops.user_vectors(_enriched_users(spark, base, interest_columns(vocab), engagement), vocab, stats)
 
 
-def _item_vectors(spark: SparkSession, base: str, stats: dict) -> DataFrame:
+def _item_vectors(spark: SparkSession, base: str, stats: dict, engagement: DataFrame | None = None) -> DataFrame:
     vocab = vocabulary(spark, base)
     keep = label_columns(vocab) + content_columns()
-    return ops.item_vectors(_enriched_items(spark, base, keep), vocab, stats)
+    return ops.item_vectors(_enriched_items(spark, base, keep, engagement), vocab, stats)
 
 
 def feature_store(spark: SparkSession, base: str, force: bool = False) -> str:
     """Write pinner and pin feature tables and the scaling statistics.
 
     Skipped when a complete store for the same inputs exists.  The
-    statistics are computed once, written, and read back to scale both tables.
+    engagement statistics (one narrow row per pinner and per pin) are
+    aggregated from the interactions once and written, so the scaling
+    statistics and the vectors both read them instead of aggregating the
+    interactions twice.  The scaling statistics are written and read back
+    to scale both tables.
     """
     inputs = [table_path(base, n) for n in ("pin_events", "pinners", "pins", "categories")]
     path = output_dir(spark, "features", *inputs)
     if stores.exists(f"{path}/items") and not force:
         return path
-    _stats(spark, base).write.mode("overwrite").parquet(f"{path}/stats")
+    pairs = interactions(spark, base)
+    ops.user_engagement(pairs, pairs_unique=True).write.mode("overwrite").parquet(f"{path}/user_engagement")
+    ops.item_engagement(pairs, pairs_unique=True).write.mode("overwrite").parquet(f"{path}/item_engagement")
+    user_eng = spark.read.parquet(f"{path}/user_engagement")
+    item_eng = spark.read.parquet(f"{path}/item_engagement")
+    _stats(spark, base, user_eng, item_eng).write.mode("overwrite").parquet(f"{path}/stats")
     stats = spark.read.schema(_STATS_SCHEMA).parquet(f"{path}/stats")
-    users = _user_vectors(spark, base, ops.stats_map(stats, "pinner"))
-    items = _item_vectors(spark, base, ops.stats_map(stats, "pin"))
+    users = _user_vectors(spark, base, ops.stats_map(stats, "pinner"), user_eng)
+    items = _item_vectors(spark, base, ops.stats_map(stats, "pin"), item_eng)
     users.withColumnRenamed("pinner_id", "id").write.mode("overwrite").parquet(f"{path}/users")
     items.withColumnRenamed("pin_id", "id").write.mode("overwrite").parquet(f"{path}/items")
     return path
