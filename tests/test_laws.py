@@ -115,3 +115,13 @@ def test_weighted_sample_follows_affinity(spark, odd):
         assert abs(got - exp) <= 4 * sd + 1e-9
     again = sampling.weighted_sample(spark, odd).toPandas()
     assert draws.sort_values(["pinner_id", "draw"]).pin_id.tolist() == again.sort_values(["pinner_id", "draw"]).pin_id.tolist()
+
+
+def test_weighted_draws_do_not_depend_on_block_size(spark, odd):
+    users, items = sampling._vectors(spark, odd)
+    from vecrec.operators.sampling import weighted_draws
+
+    whole = weighted_draws(users, items, draws=20).toPandas().sort_values(["pinner_id", "draw"])
+    small = weighted_draws(users, items, draws=20, draws_per_block=37).toPandas().sort_values(["pinner_id", "draw"])
+    assert len(whole) == len(small) > 0
+    assert whole.pin_id.tolist() == small.pin_id.tolist()
