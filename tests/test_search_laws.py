@@ -68,3 +68,25 @@ def test_ivf_with_all_cells_equals_exact(vectors, spark):
     )
     few = ivf_search(qdf, post, cents, 1, 10, qid="pinner_id")
     assert few.groupBy("pinner_id").count().filter(F.col("count") > 10).count() == 0
+
+
+def test_hashed_uniform_is_repeatable_and_spread():
+    from vecrec.functions.kernels import hashed_uniform
+
+    keys = np.arange(20000, dtype=np.int64)
+    u = hashed_uniform(42, keys, np.int64(1))
+    assert np.array_equal(u, hashed_uniform(42, keys[::-1], np.int64(1))[::-1])
+    assert u.min() >= 0.0 and u.max() < 1.0
+    assert abs(u.mean() - 0.5) < 0.01 and np.histogram(u, bins=10, range=(0, 1))[0].min() > 1800
+    assert not np.array_equal(u, hashed_uniform(43, keys, np.int64(1)))
+
+
+def test_draw_categories_follow_mass_and_skip_empty():
+    from vecrec.functions.kernels import draw_categories, hashed_uniform
+
+    mass = np.array([[0.0, 2.0, 0.0, 1.0, 1.0, 0.0], [0.0, 0.0, 0.0, 0.0, 0.0, 5.0]])
+    u = hashed_uniform(7, np.arange(2)[:, None], np.arange(40000)[None, :])
+    cats = draw_categories(mass, u)
+    assert set(np.unique(cats[0])) == {1, 3, 4} and set(np.unique(cats[1])) == {5}
+    share = np.bincount(cats[0], minlength=6) / cats.shape[1]
+    assert np.allclose(share[[1, 3, 4]], [0.5, 0.25, 0.25], atol=0.01)

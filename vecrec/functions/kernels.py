@@ -101,3 +101,42 @@ def score_block(
 
 def _cat(parts, dtype):
     return np.concatenate(parts) if parts else np.zeros(0, dtype=dtype)
+
+
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+_MIX1 = np.uint64(0xBF58476D1CE4E5B9)
+_MIX2 = np.uint64(0x94D049BB133111EB)
+
+
+def _splitmix(x: np.ndarray) -> np.ndarray:
+    """SplitMix64 finaliser over uint64 arrays (wrapping arithmetic)."""
+    x = (x + _GOLDEN).astype(np.uint64)
+    x = (x ^ (x >> np.uint64(30))) * _MIX1
+    x = (x ^ (x >> np.uint64(27))) * _MIX2
+    return x ^ (x >> np.uint64(31))
+
+
+def hashed_uniform(seed: int, *keys: np.ndarray) -> np.ndarray:
+    """Repeatable uniforms in [0, 1) from a hash of the seed and integer key arrays.
+
+    The same keys give the same numbers in any task and any order, so draws
+    never depend on how rows are partitioned.
+    """
+    with np.errstate(over="ignore"):
+        h = _splitmix(np.full(np.broadcast(*keys).shape, seed, dtype=np.int64).astype(np.uint64))
+        for k in keys:
+            h = _splitmix(h ^ np.asarray(k, dtype=np.int64).astype(np.uint64))
+    return (h >> np.uint64(11)).astype(np.float64) / float(1 << 53)
+
+
+def draw_categories(mass: np.ndarray, u: np.ndarray) -> np.ndarray:
+    """For each row of ``mass`` (n, C) and its uniforms ``u`` (n, D): category indices (n, D).
+
+    Category ``c`` is drawn with probability ``mass[c] / sum(mass)``; only
+    categories with positive mass are ever drawn.  Rows must have a positive sum.
+    """
+    cum = np.cumsum(mass, axis=1)
+    target = u * cum[:, -1:]
+    idx = (cum[:, None, :] <= target[:, :, None]).sum(axis=2)
+    last = mass.shape[1] - 1 - np.argmax((mass > 0)[:, ::-1], axis=1)
+    return np.minimum(idx, last[:, None])
