@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from vecrec.functions import contrastive
 from vecrec.functions.kernels import list_matrix
+from vecrec.operators.joins import hot_keys, lookup_join
 from vecrec.operators.ordering import global_row_number
 
 BATCH_SIZE = 256
@@ -63,10 +64,15 @@ def ordered_batches(pairs: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame
 
 
 def with_embeddings(batched: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
-    """Batch rows with the user vector ``u`` and item vector ``v`` of each pair."""
-    return batched.join(users.select("pinner_id", F.col("embedding").alias("u")), "pinner_id").join(
-        items.select("pin_id", F.col("embedding").alias("v")), "pin_id"
-    )
+    """Batch rows with the user vector ``u`` and item vector ``v`` of each pair.
+
+    Both are lookups salted on hot keys, so a viral pin's rows are joined by
+    many tasks; pin counts over the batch rows bound those after the first join.
+    """
+    salt = ["epoch", "split", "batch_id", "pos"] if "epoch" in batched.columns else ["batch_id", "pos"]
+    hot_pins = hot_keys(batched, "pin_id")
+    with_u = lookup_join(batched, users.select("pinner_id", F.col("embedding").alias("u")), "pinner_id", salt_cols=salt)
+    return lookup_join(with_u, items.select("pin_id", F.col("embedding").alias("v")), "pin_id", salt_cols=salt, hot=hot_pins)
 
 
 def _per_batch(batched: DataFrame, compute, schema: T.StructType) -> DataFrame:
