@@ -19,10 +19,17 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """Return the shared folder for stored tables, setting one only if unset."""
+    """Return the shared folder for stored tables, setting one only if unset.
+
+    A private temporary folder is only a fallback for a local master, whose
+    one machine is the whole cluster; any other master must name shared
+    storage in ``spark.checkpoint.dir``.
+    """
     sc = spark.sparkContext
     root = sc.getConf().get(_CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"set {_CHECKPOINT_KEY} to a folder on storage every executor can reach")
         root = tempfile.mkdtemp(prefix="vecrec-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
