@@ -90,3 +90,16 @@ def test_draw_categories_follow_mass_and_skip_empty():
     assert set(np.unique(cats[0])) == {1, 3, 4} and set(np.unique(cats[1])) == {5}
     share = np.bincount(cats[0], minlength=6) / cats.shape[1]
     assert np.allclose(share[[1, 3, 4]], [0.5, 0.25, 0.25], atol=0.01)
+
+
+def test_overlap_counts_queries_that_miss_the_exact_list(spark):
+    from vecrec.plans.index import overlap_by_nprobe
+
+    centroids = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0])], "cell_id bigint, centroid array<double>")
+    postings = spark.createDataFrame([(0, 10, [0.1, 0.0]), (1, 11, [0.0, 1.0])], "cell_id bigint, pin_id bigint, embedding array<double>")
+    # Query 1 probes cell 0 first but its best pin sits in cell 1; query 2 finds its best pin in cell 0.
+    queries = spark.createDataFrame([(1, [0.8, 0.6]), (2, [1.0, 0.0])], "pinner_id bigint, embedding array<double>")
+    rows = {r.nprobe: r for r in overlap_by_nprobe(queries, postings, centroids, (1,), 1, "pinner_id").collect()}
+    assert sorted(rows) == [1, 2]
+    assert rows[1].overlap == pytest.approx(0.5) and rows[2].overlap == pytest.approx(1.0)
+    assert rows[1].probed_share == pytest.approx(0.5) and rows[2].probed_share == pytest.approx(1.0)

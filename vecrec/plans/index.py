@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from vecrec.functions.vectors import is_zero
 from vecrec.operators import metrics
+from vecrec.operators.joins import lookup_join
 from vecrec.operators.search import (
     assign_cells,
     category_centroids,
@@ -37,9 +38,16 @@ LEARNED_NPROBE = 10
 
 
 def _category_cells(spark: SparkSession, base: str, embeddings: DataFrame) -> DataFrame:
+    """Category centroids, computed once and held as a small local table.
+
+    The table has one row per category (the index's ``nlist``), and every
+    search ships it to its tasks anyway, so keeping it local spares each
+    later job a rescan of all embeddings to recompute it.
+    """
     labels = read_table(spark, base, "pins").select("pin_id", F.col("primary_category_id").alias("cell_id"))
     cells = read_table(spark, base, "categories").select(F.col("category_id").alias("cell_id"))
-    return category_centroids(embeddings, labels, cells)
+    centroids = category_centroids(embeddings, labels, cells)
+    return spark.createDataFrame(centroids.collect(), centroids.schema)
 
 
 def _pins(spark: SparkSession, base: str) -> DataFrame:
@@ -99,31 +107,30 @@ def overlap_by_nprobe(queries: DataFrame, postings: DataFrame, centroids: DataFr
     nlist = centroids.count()
     ns = sorted({min(n, nlist) for n in nprobes} | {nlist})
     cand = ivf_candidates(queries, postings, centroids, nlist, k, qid=qid)
-    per_n = None
-    for n in ns:
-        part = cand.filter(F.col("probe_rank") <= n).withColumn("nprobe", F.lit(n))
-        per_n = part if per_n is None else per_n.unionByName(part)
+    # Each candidate joins the result of every nprobe that reaches its cell:
+    # one pass over the scored candidates instead of one per nprobe.
+    ns_col = F.array(*[F.lit(n) for n in ns])
+    per_n = cand.withColumn("nprobe", F.explode(ns_col)).filter(F.col("probe_rank") <= F.col("nprobe"))
     ranked = merge_topk(per_n, k, ["nprobe", "_q"]).select("nprobe", "_q", "_i")
-    exact = ranked.filter(F.col("nprobe") == nlist).select("_q", "_i")
-    exact_n = exact.groupBy("_q").agg(F.count(F.lit(1)).alias("n_exact"))
-    found = ranked.join(exact, ["_q", "_i"]).groupBy("nprobe", "_q").agg(F.count(F.lit(1)).alias("n_found"))
-    share_rows = (
-        exact_n.alias("e")
-        .join(found.alias("f"), "_q", "left")
-        .select("f.nprobe", "_q", (F.coalesce("n_found", F.lit(0)) / F.col("n_exact")).alias("share"))
+    # Per query at most k results per nprobe: gather them, take the all-cell
+    # list as the exact top k, and score every nprobe against it, counting a
+    # query whose IVF result misses the exact list entirely as 0.
+    hits = ranked.groupBy("_q").agg(F.collect_list(F.struct("nprobe", "_i")).alias("_r"))
+    exact_ids = F.transform(F.filter("_r", lambda x: x["nprobe"] == F.lit(nlist)), lambda x: x["_i"])
+    hits = hits.select("_q", F.col("_r"), exact_ids.alias("_e")).filter(F.size("_e") > 0)
+    found = F.size(F.filter("_r", lambda x: (x["nprobe"] == F.col("nprobe")) & F.array_contains(F.col("_e"), x["_i"])))
+    share_rows = hits.select("_q", "_r", "_e", F.explode(ns_col).alias("nprobe")).select(
+        "nprobe", "_q", (found / F.size("_e")).alias("share")
     )
     sizes = postings.groupBy("cell_id").agg(F.count(F.lit(1)).alias("size"))
     filed = postings.count()
     probes = probe_cells(queries, centroids, nlist, qid).join(sizes, "cell_id", "left")
-    probed = None
-    for n in ns:
-        part = (
-            probes.filter(F.col("probe_rank") <= n)
-            .groupBy(qid)
-            .agg((F.sum(F.coalesce("size", F.lit(0))) / F.lit(filed)).alias("probed"))
-            .withColumn("nprobe", F.lit(n))
-        )
-        probed = part if probed is None else probed.unionByName(part)
+    probed = (
+        probes.withColumn("nprobe", F.explode(ns_col))
+        .filter(F.col("probe_rank") <= F.col("nprobe"))
+        .groupBy("nprobe", qid)
+        .agg((F.sum(F.coalesce("size", F.lit(0))) / F.lit(filed)).alias("probed"))
+    )
     o = share_rows.groupBy("nprobe").agg(F.avg("share").alias("overlap"))
     p = probed.groupBy("nprobe").agg(F.avg("probed").alias("probed_share"))
     return o.join(p, "nprobe", "right").select(
@@ -152,7 +159,9 @@ def _recommend_ivf(spark: SparkSession, base: str, queries: DataFrame) -> DataFr
     postings, centroids = _encoded_index(spark, base)
     top = _ivf_search(queries, postings, centroids, NPROBE, TOP_K, qid="pinner_id")
     pins = read_table(spark, base, "pins").select("pin_id", F.col("primary_category").alias("category"))
-    return top.join(pins, "pin_id", "left").select("pinner_id", "rank", "pin_id", "score", "category")
+    return lookup_join(top, pins, "pin_id", "left", salt_cols=["pinner_id", "pin_id"]).select(
+        "pinner_id", "rank", "pin_id", "score", "category"
+    )
 
 
 def recommend_ivf(spark: SparkSession, base: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vecrec.operators import encoder, metrics
+from vecrec.operators.joins import lookup_join
 from vecrec.operators.search import exact_topk
 from vecrec.plans import features as feature_jobs
 from vecrec.plans.cleaning import test_rows
@@ -74,7 +75,9 @@ def serving_profile_embeddings(spark: SparkSession, base: str) -> DataFrame:
 
 def _with_category(spark: SparkSession, base: str, results: DataFrame, key: str) -> DataFrame:
     pins = read_table(spark, base, "pins").select("pin_id", F.col("primary_category").alias("category"))
-    return results.join(pins, "pin_id", "left").select(key, "rank", "pin_id", "score", "category")
+    return lookup_join(results, pins, "pin_id", "left", salt_cols=[key, "pin_id"]).select(
+        key, "rank", "pin_id", "score", "category"
+    )
 
 
 def _recommend(spark: SparkSession, base: str, queries: DataFrame, key: str) -> DataFrame:
