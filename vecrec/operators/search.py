@@ -27,10 +27,14 @@ from pyspark.sql import types as T
 from vecrec.functions.kernels import list_matrix, score_block
 from vecrec.functions.vectors import is_zero, normalize
 
-# Rows per block.  A block pair is scored in one task; 4096 queries against
-# 65536 items of width 64 is about 17 MB of vectors and a chunked score matrix.
-QUERY_BLOCK_ROWS = 4096
-ITEM_BLOCK_ROWS = 65536
+# Rows per block.  Every item row is copied once per query block and every
+# query row once per item block, and each query leaves k candidates per item
+# block, so shuffled bytes per scored pair fall as both blocks grow; the score
+# matrix is chunked, so a task holds only the two blocks' vectors (32768 +
+# 131072 rows of width 64 in float64 is about 84 MB).  Small inputs still get
+# at least as many query blocks as there are cores.
+QUERY_BLOCK_ROWS = 32768
+ITEM_BLOCK_ROWS = 131072
 
 _KERNEL_SCHEMA = T.StructType(
     [
@@ -132,7 +136,8 @@ def block_scores(
     gq = F.col(group) if group else F.lit(0).cast("bigint")
     q = queries.select(F.col(qid).cast("bigint").alias("_q"), gq.cast("bigint").alias("_g"), F.col(qvec).alias("_v"))
     i = items.select(F.col(iid).cast("bigint").alias("_i"), gq.cast("bigint").alias("_g"), F.col(ivec).alias("_v"))
-    tasks = min_tasks or spark.sparkContext.defaultParallelism
+    # About four waves of tasks, so one slow block pair does not hold up the job.
+    tasks = min_tasks or 4 * spark.sparkContext.defaultParallelism
     if group is None:
         nq_rows, ni_rows = sizes if sizes is not None else (q.count(), i.count())
         if nq_rows == 0 or ni_rows == 0:
