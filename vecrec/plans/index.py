@@ -26,7 +26,7 @@ from vecrec.operators.search import (
 )
 from vecrec.plans import model as model_jobs
 from vecrec.plans.cleaning import test_rows
-from vecrec.session import output_dir
+from vecrec.session import materialize, output_dir
 from vecrec.sources import stores
 from vecrec.sources.tables import read_embeddings, read_table, table_path
 
@@ -157,7 +157,7 @@ def _encoded_index(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame
 
 def _recommend_ivf(spark: SparkSession, base: str, queries: DataFrame) -> DataFrame:
     postings, centroids = _encoded_index(spark, base)
-    top = _ivf_search(queries, postings, centroids, NPROBE, TOP_K, qid="pinner_id")
+    top = materialize(_ivf_search(queries, postings, centroids, NPROBE, TOP_K, qid="pinner_id"))
     pins = read_table(spark, base, "pins").select("pin_id", F.col("primary_category").alias("category"))
     return lookup_join(top, pins, "pin_id", "left", salt_cols=["pinner_id", "pin_id"]).select(
         "pinner_id", "rank", "pin_id", "score", "category"

@@ -10,7 +10,7 @@ from vecrec.operators.joins import lookup_join
 from vecrec.operators.search import exact_topk
 from vecrec.plans import features as feature_jobs
 from vecrec.plans.cleaning import test_rows
-from vecrec.session import output_dir
+from vecrec.session import materialize, output_dir
 from vecrec.sources import stores
 from vecrec.sources.tables import read_table, table_path
 
@@ -81,7 +81,7 @@ def _with_category(spark: SparkSession, base: str, results: DataFrame, key: str)
 
 
 def _recommend(spark: SparkSession, base: str, queries: DataFrame, key: str) -> DataFrame:
-    top = exact_topk(queries, encode_catalogue(spark, base), TOP_K, qid=key, iid="pin_id")
+    top = materialize(exact_topk(queries, encode_catalogue(spark, base), TOP_K, qid=key, iid="pin_id"))
     return _with_category(spark, base, top, key)
 
 

@@ -10,7 +10,7 @@ from vecrec.operators import reports as ops
 from vecrec.plans import features as feature_jobs
 from vecrec.plans.cleaning import interactions
 from vecrec.plans.retrieval import exact_topk
-from vecrec.session import output_dir
+from vecrec.session import materialize, output_dir
 from vecrec.sources import stores
 from vecrec.sources.tables import read_embeddings, read_table
 
@@ -20,12 +20,12 @@ MATRIX_MEMBERS = 8
 
 def annotate_results(spark: SparkSession, base: str) -> DataFrame:
     """Exact top-20 rows with rank and category ('unknown' outside the catalogue)."""
-    return ops.annotate_results(exact_topk(spark, base), read_table(spark, base, "pins"))
+    return ops.annotate_results(materialize(exact_topk(spark, base)), read_table(spark, base, "pins"))
 
 
 def result_report(spark: SparkSession, base: str) -> DataFrame:
     """Display table of exact top-20 rows for catalogue pins."""
-    return ops.result_report(exact_topk(spark, base), read_table(spark, base, "pins"))
+    return ops.result_report(materialize(exact_topk(spark, base)), read_table(spark, base, "pins"))
 
 
 def category_mix(spark: SparkSession, base: str) -> DataFrame:

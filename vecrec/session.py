@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -36,6 +36,17 @@ def scratch_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` computed once and checkpointed to the shared checkpoint folder.
+
+    Used before a step that reads its input twice (such as a salted lookup
+    join, which counts keys and then joins), so an expensive input like a
+    search result is computed once, and a lost executor does not recompute it.
+    """
+    scratch_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def source_digest(*paths: str) -> str:
     """A short digest of input paths with their sizes, file counts and times.
 
