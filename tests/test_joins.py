@@ -49,3 +49,17 @@ def test_lookup_join_rejects_other_join_types(frames):
     fact, dim = frames
     with pytest.raises(ValueError):
         lookup_join(fact, dim, "pin_id", "full")
+
+
+def test_null_keys_are_never_hot(spark):
+    fact = spark.createDataFrame([(None,)] * 6 + [(1,)] * 2, "k long")
+    assert hot_keys(fact, "k", hot_rows=2).collect()[0].k == 1
+    assert hot_keys(fact, "k", hot_rows=2).count() == 1
+
+
+def test_lookup_join_of_an_empty_fact(spark, frames):
+    _, dim = frames
+    empty = spark.createDataFrame([], "row_id long, pin_id long, w double")
+    for how in ("inner", "left"):
+        got = lookup_join(empty, dim, "pin_id", how, hot_rows=1)
+        assert got.columns == ["pin_id", "row_id", "w", "category"] and got.count() == 0

@@ -31,9 +31,15 @@ MAX_HOT_KEYS = 10_000
 def hot_keys(fact: DataFrame, key: str, hot_rows: int = HOT_ROWS, max_hot: int = MAX_HOT_KEYS) -> DataFrame:
     """Keys with at least ``hot_rows`` fact rows and their bucket counts: ``(key, _buckets)``.
 
-    At most ``max_hot`` rows, the heaviest keys first.
+    At most ``max_hot`` rows, the heaviest keys first.  A null key never
+    matches in a join, so it is never hot.
     """
-    counts = fact.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= hot_rows)
+    counts = (
+        fact.filter(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") >= hot_rows)
+    )
     return (
         counts.orderBy(F.col("_n").desc(), F.col(key).asc())
         .limit(max_hot)
