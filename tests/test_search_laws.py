@@ -103,3 +103,35 @@ def test_overlap_counts_queries_that_miss_the_exact_list(spark):
     assert sorted(rows) == [1, 2]
     assert rows[1].overlap == pytest.approx(0.5) and rows[2].overlap == pytest.approx(1.0)
     assert rows[1].probed_share == pytest.approx(0.5) and rows[2].probed_share == pytest.approx(1.0)
+
+
+@pytest.fixture
+def no_coalescing(spark):
+    """Keep every shuffle partition, as a cluster-sized input would, so co-location bugs show."""
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    yield
+    spark.conf.set(key, old)
+
+
+def test_blocked_search_matches_brute_force_across_partitions(spark, no_coalescing):
+    rng = np.random.default_rng(5)
+    q, p = rng.normal(size=(300, 8)), rng.normal(size=(700, 8))
+    qs = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(q)], "qid bigint, embedding array<double>")
+    ps = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(p)], "iid bigint, embedding array<double>")
+    got = exact_topk(qs, ps, 5, qid="qid", iid="iid", item_block_rows=100, min_tasks=16).toPandas()
+    assert len(got) == 300 * 5
+    want = np.argsort(-(q @ p.T), axis=1, kind="stable")[:, :5]
+    got = got.sort_values(["qid", "rank"])
+    assert np.array_equal(got.iid.to_numpy().reshape(300, 5), want)
+
+
+def test_every_pinner_gets_all_draws_across_partitions(spark, no_coalescing):
+    from vecrec.operators.sampling import weighted_draws
+
+    rng = np.random.default_rng(9)
+    users = spark.createDataFrame([(i, [float(x) for x in rng.dirichlet(np.ones(6))]) for i in range(150)], "pinner_id bigint, interests array<double>")
+    items = spark.createDataFrame([(100 + j, [float(x) for x in rng.random(6)]) for j in range(80)], "pin_id bigint, labels array<double>")
+    got = weighted_draws(users, items, draws=30, draws_per_block=50).toPandas()
+    assert len(got) == 150 * 30 and got.groupby("pinner_id").size().eq(30).all()

@@ -82,3 +82,19 @@ def lookup_join(
         .drop("_buckets")
     )
     return salted_fact.join(salted_dim, [key, "_salt"], how).drop("_salt")
+
+
+def cogroup_in_arrow(left: DataFrame, right: DataFrame, keys: list[str], fn, schema) -> DataFrame:
+    """``left`` and ``right`` cogrouped on ``keys`` and passed to ``fn(left_table, right_table)``.
+
+    Unlike a join, a cogroup inserts no casts: each side is hash-partitioned
+    by its own key columns, and an int and a long of equal value hash to
+    different partitions, so matching groups would silently miss each other
+    once a shuffle has more than one partition.  Keys are therefore cast to
+    one type (bigint) on both sides first.
+    """
+
+    def keyed(df: DataFrame) -> DataFrame:
+        return df.select(*[F.col(c).cast("bigint").alias(c) if c in keys else F.col(c) for c in df.columns])
+
+    return keyed(left).groupBy(*keys).cogroup(keyed(right).groupBy(*keys)).applyInArrow(fn, schema)

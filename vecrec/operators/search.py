@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from vecrec.functions.kernels import list_matrix, score_block
 from vecrec.functions.vectors import is_zero, normalize
+from vecrec.operators.joins import cogroup_in_arrow
 
 # Rows per block.  Every item row is copied once per query block and every
 # query row once per item block, and each query leaves k candidates per item
@@ -177,10 +178,7 @@ def block_scores(
             .drop("_nq", "_nb")
         )
         single = False
-    keys = ["_g", "_qb", "_ib"]
-    scored = qr.groupBy(*keys).cogroup(ir.groupBy(*keys)).applyInArrow(
-        _kernel(k, positive_only, floor, with_mass), _KERNEL_SCHEMA
-    )
+    scored = cogroup_in_arrow(qr, ir, ["_g", "_qb", "_ib"], _kernel(k, positive_only, floor, with_mass), _KERNEL_SCHEMA)
     return scored, single
 
 
