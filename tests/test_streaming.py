@@ -18,3 +18,15 @@ def test_stream_counts_match_batch_report(spark, tmp_path):
     got = spark.read.parquet(str(tmp_path / "report")).groupBy("outcome").agg(F.sum("rows").alias("rows"))
     want = event_validation_report(spark, base)
     assert sorted((r.outcome, r.rows) for r in got.collect()) == sorted((r.outcome, r.rows) for r in want.collect())
+
+
+def test_a_replayed_batch_replaces_its_own_report(spark, tmp_path):
+    base = os.path.join(data_root(), "odd")
+    inbox = tmp_path / "inbox"
+    spark.read.parquet(os.path.join(base, "pin_events.parquet")).coalesce(1).write.parquet(str(inbox))
+    report = str(tmp_path / "report")
+    watch_deliveries(spark, str(inbox), report, str(tmp_path / "ckpt")).awaitTermination(300)
+    first = sorted(tuple(r) for r in spark.read.parquet(report).collect())
+    # A fresh checkpoint makes the stream run batch 0 again over the same files.
+    watch_deliveries(spark, str(inbox), report, str(tmp_path / "ckpt2")).awaitTermination(300)
+    assert sorted(tuple(r) for r in spark.read.parquet(report).collect()) == first
