@@ -38,7 +38,7 @@ def vectors(spark):
 
 
 @pytest.mark.parametrize("blocks", [dict(), dict(query_block_rows=5, item_block_rows=23)])
-def test_exact_topk_matches_brute_force(vectors, blocks):
+def test_exact_topk_matches_brute_force(vectors, blocks, no_coalescing):
     q, p, ids, qdf, pdf = vectors
     got = exact_topk(qdf.repartition(3), pdf.repartition(7), 10, qid="pinner_id", iid="pin_id", **blocks).collect()
     want = brute(q, p, ids, 10)
@@ -53,7 +53,7 @@ def test_exact_topk_matches_brute_force(vectors, blocks):
     assert set(by) == set(range(len(q)))
 
 
-def test_ivf_with_all_cells_equals_exact(vectors, spark):
+def test_ivf_with_all_cells_equals_exact(vectors, spark, no_coalescing):
     q, p, ids, qdf, pdf = vectors
     cents = spark.createDataFrame(
         [(c, [float(x) for x in v / np.linalg.norm(v)]) for c, v in enumerate(p[[1, 50, 90, 150]])],
