@@ -63,3 +63,18 @@ def test_lookup_join_of_an_empty_fact(spark, frames):
     for how in ("inner", "left"):
         got = lookup_join(empty, dim, "pin_id", how, hot_rows=1)
         assert got.columns == ["pin_id", "row_id", "w", "category"] and got.count() == 0
+
+
+def test_chained_lookups_with_upstream_hot_keys(spark):
+    # Interactions where pin 7 and pinner 1 are hot; pinner 3 has no profile row.
+    rows = [(1, 7, 1)] * 5 + [(2, 7, 2)] * 4 + [(1, 8, 3), (3, 7, 1), (2, 9, 2)]
+    train = spark.createDataFrame([(u, p, w, i) for i, (u, p, w) in enumerate(rows)], "pinner_id long, pin_id long, weight long, row_id long")
+    users = spark.createDataFrame([(1, [1.0]), (2, [2.0])], "pinner_id long, user_features array<double>")
+    items = spark.createDataFrame([(7, [7.0]), (8, [8.0]), (9, [9.0])], "pin_id long, item_features array<double>")
+    hot_pins = hot_keys(train, "pin_id", hot_rows=3)
+    with_users = lookup_join(train, users, "pinner_id", hot_rows=2, salt_cols=["row_id"])
+    got = lookup_join(with_users, items, "pin_id", hot=hot_pins, salt_cols=["row_id"])
+    want = train.join(users, "pinner_id").join(items, "pin_id")
+    cols = ["row_id", "pinner_id", "pin_id", "weight", "user_features", "item_features"]
+    assert rows_of(got.select(cols).toPandas()) == rows_of(want.select(cols).toPandas())
+    assert got.count() == len(rows) - 1
