@@ -125,3 +125,15 @@ def test_weighted_draws_do_not_depend_on_block_size(spark, odd):
     small = weighted_draws(users, items, draws=20, draws_per_block=37).toPandas().sort_values(["pinner_id", "draw"])
     assert len(whole) == len(small) > 0
     assert whole.pin_id.tolist() == small.pin_id.tolist()
+
+
+def test_stored_recommendations_serve_point_lookups(spark):
+    from vecrec.plans import model
+
+    base = os.path.join(data_root(), "sf0.001")
+    recs = model.recommend_batch(spark, base)
+    some = recs.select("pinner_id").distinct().orderBy("pinner_id").limit(3).collect()
+    for r in some:
+        got = model.lookup_recommendations(spark, base, r.pinner_id).select("rank", "pin_id").collect()
+        want = recs.filter(recs.pinner_id == r.pinner_id).select("rank", "pin_id").collect()
+        assert sorted(map(tuple, got)) == sorted(map(tuple, want)) and len(got) > 0

@@ -91,8 +91,12 @@ def recommend_batch(spark: SparkSession, base: str) -> DataFrame:
     if not stores.exists(path):
         recs = _recommend(spark, base, encode_pinner_base(spark, base), "pinner_id")
         bucket = F.pmod(F.xxhash64("pinner_id"), F.lit(RESULT_BUCKETS)).alias("bucket")
-        recs.select("*", bucket).repartition(RESULT_BUCKETS, "bucket").sortWithinPartitions(
-            "pinner_id", "rank"
+        # Ranges of (bucket, pinner) spread the write over all cores while each
+        # file holds a sorted pinner range of one bucket, so a lookup reads one
+        # bucket folder and skips row groups by their pinner statistics.
+        writers = max(RESULT_BUCKETS, spark.sparkContext.defaultParallelism)
+        recs.select("*", bucket).repartitionByRange(writers, "bucket", "pinner_id").sortWithinPartitions(
+            "bucket", "pinner_id", "rank"
         ).write.mode("overwrite").partitionBy("bucket").parquet(path)
     return spark.read.parquet(path).select("pinner_id", "rank", "pin_id", "score", "category")
 
