@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vecrec.operators import batches as ops
 from vecrec.operators import encoder
+from vecrec.operators.joins import hot_keys, lookup_join
 from vecrec.plans.cleaning import interactions
 from vecrec.session import output_dir
 from vecrec.sources import stores
@@ -31,9 +32,13 @@ def _stand_in_batches(spark: SparkSession, base: str) -> DataFrame:
     )
     if not stores.exists(path):
         train = interactions(spark, base, ["train"]).select("pinner_id", "pin_id", "weight")
-        train = train.join(users.select("pinner_id"), "pinner_id", "left_semi").join(
-            items.select("pin_id"), "pin_id", "left_semi"
-        )
+        # Keep pairs whose pinner and pin both have an embedding.  The stores
+        # hold one row per id, so a salted inner lookup of the id alone is the
+        # semi-join, with a viral pin's rows spread over many tasks.
+        pair = ["pinner_id", "pin_id"]
+        hot_pins = hot_keys(train, "pin_id")
+        train = lookup_join(train, users.select("pinner_id"), "pinner_id", salt_cols=pair)
+        train = lookup_join(train, items.select("pin_id"), "pin_id", salt_cols=pair, hot=hot_pins)
         ops.ordered_batches(train).write.mode("overwrite").parquet(path)
     return ops.with_embeddings(spark.read.parquet(path), users, items)
 
