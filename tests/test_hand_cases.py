@@ -145,3 +145,15 @@ def test_category_centroids_skip_zero_vectors(spark):
     cells = spark.createDataFrame([(0,), (1,), (2,)], "cell_id bigint")
     got = {r.cell_id: r.centroid for r in category_centroids(emb, labels, cells).collect()}
     assert got == {0: [1.0, 0.0], 1: [0.0, 1.0]}
+
+
+def test_scratch_root_needs_shared_storage_off_a_local_master():
+    from types import SimpleNamespace
+
+    from vecrec.session import scratch_root
+
+    # A stand-in session: a cluster master with no checkpoint folder configured.
+    conf = SimpleNamespace(get=lambda key, default=None: default)
+    sc = SimpleNamespace(master="yarn", getConf=lambda: conf, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_root(SimpleNamespace(sparkContext=sc))
