@@ -74,8 +74,9 @@ def test_empty_table(docs_of):
 
 
 def test_matches_grow_until_frequent_shingles_come():
-    assert choose_matches(100, np.full(100, 5000)) == (20, 40)
-    assert choose_matches(100, np.concatenate([np.full(25, 2), np.full(75, 5000)])) == (5, 25)
+    rare, frequent = np.full(12, 2), np.full(80, 5000)
+    assert choose_matches(100, np.concatenate([rare, frequent])) == (2, 14)  # partners of the same size match among the rare ones
+    assert choose_matches(100, np.full(100, 5000))[0] > 2
     assert choose_matches(100, np.full(79, 2)) == (0, 0)
 
 

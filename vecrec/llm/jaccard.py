@@ -14,12 +14,17 @@ with a common passage don't have.
 2. *Order.*  The sets that are left are counted shingle by shingle and ordered
    rarest first.  Each set takes the ``l`` with the smallest estimated cost of
    index entries read and candidates verified.
+   Partners of nearly a set's own size need more in common than smaller ones,
+   and so match in a shorter prefix: an entry goes where its shingle comes too
+   late in the set's order for the smallest set that has it.
 3. *Pivots.*  A group of near copies has quadratically many links but few are
    needed to connect it.  Every indexed shingle names one of its sets as
    pivot; each set is verified against the pivot it shares most shingles with,
    until few pairs with a common shingle are left between components.
 4. *Rest.*  All pairs left between different components that share as many
-   prefix shingles as the smaller ``l`` of the two asks for are verified.
+   prefix shingles as the smaller ``l`` of the two asks for are verified.  A
+   bitmap of each set, whose differing bits bound the differing shingles from
+   below, turns most of them down as they meet.
 
 Equal sets are one throughout, so exact copies cost nothing.  Shingles are
 64-bit hashes.  Edge cases: texts with fewer than five words have their whole
@@ -45,8 +50,8 @@ PERCENT = 80
 # Share of a set by which the screen lengthens its prefix.
 SCREEN = 0.1
 # Index entries that cost as much as verifying one candidate.
-VERIFY_COST = 20
-# Pivot rounds go on while this many pairs per index entry are left between components.
+VERIFY_COST = 2
+# Pivot rounds go on while more pairs per index entry are left between components and each round halves them.
 PAIRS_PER_ENTRY = 2
 MAX_PIVOT_ROUNDS = 6
 
@@ -104,30 +109,52 @@ def choose_matches(n: int, frequency: np.ndarray) -> tuple[int, int]:
 
     ``frequency`` holds, ascending, how many sets have each of the set's
     shingles that others have too; the ``n - len(frequency)`` others come first
-    in the order but never match.
+    in the order but never match.  Costs are estimated for partners of the same size.
     """
-    spare = n - int(_needed(n)) - (n - len(frequency))
+    spare = len(frequency) - int(_needed(n))
     if spare < 0:
         return 0, 0
+    alike = max(0, len(frequency) + (-2 * PERCENT * n // (100 + PERCENT)))
     matches = np.arange(1, len(frequency) - spare + 1)
-    entries = np.cumsum(frequency - 1)[spare + matches - 1]
-    best = int(np.argmin(entries + VERIFY_COST * entries / matches + matches))
-    return int(matches[best]), spare + int(matches[best])
+    entries = np.cumsum(frequency - 1)[alike + matches - 1]
+    best = int(matches[np.argmin(entries + VERIFY_COST * entries / matches + matches)])
+    return best, spare + best
+
+
+_BITS = ["bits0", "bits1", "bits2", "bits3"]
+_ENTRY = ["shingle", "node", "matches", "n", "rest", "common", *_BITS]
 
 
 def _index(batches):
-    """Index entries of every set that can have a partner."""
+    """Index entries of every set that can have a partner.
+
+    ``rest`` counts the set's shingles from this one on, and the matches asked
+    for: an entry matters to partners that need no more than that in common.
+    ``common`` counts all shingles that others have too, and ``bits`` says for
+    each of 256 classes of them whether the set has an odd number.
+    """
     for batch in batches:
         n = batch.column("n").to_pylist()
-        out = [[], [], []]
+        out: list[list] = [[] for _ in range(6 + len(_BITS))]
         for k, node in enumerate(batch.column("node").to_pylist()):
             common = batch.column("common")[k].values
             matches, entries = choose_matches(n[k], common.field("sets").to_numpy())
             out[0].append(common.field("shingle").to_numpy()[:entries])
             out[1].append(np.full(entries, node))
             out[2].append(np.full(entries, matches))
+            out[3].append(np.full(entries, n[k]))
+            out[4].append(len(common) - 1 - np.arange(entries) + matches)
+            out[5].append(np.full(entries, len(common)))
+            odd = np.bincount(common.field("shingle").to_numpy() & 255, minlength=256) & 1
+            for column, bits in zip(out[6:], np.packbits(odd.astype(bool)).view(np.int64)):
+                column.append(np.full(entries, bits))
         if out[0]:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(np.int64)) for c in out], names=["shingle", "node", "matches"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(np.int64)) for c in out], names=_ENTRY)
+
+
+def _enough(common: F.Column, sizes: F.Column) -> F.Column:
+    """Whether so many common shingles can make two sets with this total size similar enough."""
+    return (100 + PERCENT) * common >= PERCENT * sizes
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -138,13 +165,11 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(100 * same >= PERCENT * (F.col("n_a") + F.col("n_b") - same)).select("a", "b")
 
 
-def _rooted(index: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Index entries with the component of their set, given all links so far."""
-    roots = connected_components(links)
-    entries = index.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    # A shingle whose sets are all connected has nothing more to tell.
-    open_ = entries.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("shingle")
-    return roots, stored(entries.join(open_, "shingle"), "shingle-index")
+def _open_entries(index: DataFrame) -> DataFrame:
+    """Entries that may still connect something: their shingle has several components and a set small enough for theirs."""
+    group = index.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("n").alias("least")).where("low < high")
+    partner = F.greatest(F.col("least"), F.ceil(F.col("n") * PERCENT / 100))
+    return stored(index.join(group, "shingle").where(_enough(F.col("rest"), F.col("n") + partner)).drop("low", "high", "least"), "shingle-index")
 
 
 def _pairs_left(index: DataFrame) -> tuple[int, int]:
@@ -157,29 +182,36 @@ def _pairs_left(index: DataFrame) -> tuple[int, int]:
 
 def link_components(sets: DataFrame) -> DataFrame:
     """``node`` and ``root`` of every set linked with a smaller node; ``sets`` holds ``node``, ``n`` and ``common``."""
-    index = stored(sets.select("node", "n", "common").mapInArrow(_index, "shingle bigint, node bigint, matches bigint"), "shingle-index")
+    schema = ", ".join(f"{c} bigint" for c in _ENTRY)
+    index = _open_entries(sets.select("node", "n", "common").mapInArrow(_index, schema).withColumn("root", F.col("node")))
     links = sets.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
-    index = index.withColumn("root", F.col("node"))
+    before = None
     for turn in range(MAX_PIVOT_ROUNDS):
         entries, pairs = _pairs_left(index)
-        if pairs <= PAIRS_PER_ENTRY * entries:
+        if pairs <= PAIRS_PER_ENTRY * entries or (before and pairs > before / 2):
             break
-        pivot = F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("draw"), F.col("node").alias("b"), F.col("root").alias("b_root"))).alias("p")
-        met = index.join(index.groupBy("shingle").agg(pivot), "shingle").where("root <> p.b_root")
+        before = pairs
+        drawn = F.struct(F.xxhash64("node", F.lit(turn)).alias("draw"), F.col("node").alias("b"), F.col("root").alias("b_root"))
+        met = index.join(index.groupBy("shingle").agg(F.min(drawn).alias("p")), "shingle").where("root <> p.b_root")
         best = met.groupBy("node", "p.b").count().groupBy(F.col("node").alias("a")).agg(F.max(F.struct("count", "b")).alias("m"))
         links = stored(links.union(_verified(best.select("a", "m.b"), sets)), "links")
-        _, index = _rooted(index, links)
-    # Only pairs of different components meet: first the components of a shingle, then their sets.
-    roots = index.select("shingle", "root").distinct()
-    across = roots.alias("x").join(roots.alias("y"), "shingle").where("x.root < y.root").select("shingle", F.col("x.root").alias("root_a"), F.col("y.root").alias("root_b"))
-    left = index.select("shingle", F.col("root").alias("root_a"), F.col("node").alias("a"), F.col("matches").alias("m_a"))
-    right = index.select("shingle", F.col("root").alias("root_b"), F.col("node").alias("b"), F.col("matches").alias("m_b"))
+        roots = connected_components(links)
+        index = _open_entries(index.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    # Only pairs of different components meet: first the components of a shingle, then the sets of the smaller one, then those of the larger.
+    roots = index.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("size"), F.min("n").alias("n"), F.max("rest").alias("rest"))
+    x, y = (roots.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("size", "root", "n", "rest"))) for side in "ab")
+    may_link = _enough(F.least("rest_a", "rest_b"), F.col("n_a") + F.col("n_b"))
+    across = x.join(y, "shingle").where((F.struct("size_a", "root_a") < F.struct("size_b", "root_b")) & may_link).select("shingle", "root_a", "root_b")
+    left, right = (index.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("root", *_ENTRY[1:]))) for side in "ab")
+    differing = sum(F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in _BITS)
+    alike = _enough(F.col("common_a") + F.col("common_b") - differing, 2 * (F.col("n_a") + F.col("n_b")))
     pairs = (
         across.join(left, ["shingle", "root_a"])
         .join(right, ["shingle", "root_b"])
-        .groupBy("a", "b")
-        .agg(F.count(F.lit(1)).alias("shared"), F.first(F.least("m_a", "m_b")).alias("asked"))
-        .where("shared >= asked")
+        .where(may_link & alike)
+        .groupBy(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
+        .agg(F.count(F.lit(1)).alias("met"), F.first(F.least("matches_a", "matches_b")).alias("asked"))
+        .where("met >= asked")
     )
     return connected_components(links.union(_verified(stored(pairs.select("a", "b"), "pairs"), sets)))
 
@@ -192,9 +224,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     common = stored(entries.groupBy("shingle").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high").select("shingle"), "common-shingles")
     # The smallest partner of a set has PERCENT of its size and asks for fewer matches accordingly.
     asked = 1 + F.floor(F.lit(SCREEN) * F.floor(F.col("n_shingles") * PERCENT / 100))
-    found = entries.distinct().join(common, "shingle").groupBy("set_id", "n_shingles").count().where(F.col("count") >= asked)
-    nodes = screen.where("n_shingles > 0").groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("node"))
-    chosen = stored(nodes.join(found.select("set_id", "n_shingles"), ["set_id", "n_shingles"]).select("node"), "screened")
+    found = entries.join(common, "shingle").groupBy("set_id", "n_shingles").count()
+    nodes = screen.where("n_shingles > 0").groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("node"), F.count(F.lit(1)).alias("copies"))
+    chosen = stored(nodes.join(found, ["set_id", "n_shingles"]).where(F.col("count") >= asked * F.col("copies")).select("node"), "screened")
     full = texts.join(chosen, texts.doc_id == chosen.node).dropDuplicates(["node"]).select("node", "text")
     full = stored(full.mapInArrow(_full_sets, "node bigint, n bigint, shingles array<bigint>"), "shingle-sets")
     each = full.select("node", "n", F.explode("shingles").alias("shingle"))

@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vecrec.llm import bpe, decontaminate, jaccard, quality, substrings
+from vecrec.llm import bpe, decontaminate, jaccard, licences, markov, quality, substrings, toxicity
 from vecrec.sources.tables import read_table
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -40,3 +41,26 @@ def token_digests(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, base: str) -> DataFrame:
     """Every document with the component of near duplicates it belongs to."""
     return jaccard.near_duplicates(read_table(spark, base, "documents"))
+
+
+def _fold(folds: int) -> F.Column:
+    """A fixed fold of every document by the checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels outside fold 0 of 5."""
+    labels = read_table(spark, base, "labels").where(_fold(5) != 0)
+    scores = toxicity.score_toxicity(read_table(spark, base, "documents"), labels)
+    return scores.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def licence_notices(spark: SparkSession, base: str) -> DataFrame:
+    """Every licence notice in the documents with its family."""
+    return licences.find_licences(read_table(spark, base, "documents"))
+
+
+def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Log probability of every document under models learned from the documents outside fold 2 of 7."""
+    docs = read_table(spark, base, "documents")
+    return markov.score_texts(docs.select("doc_id", "text", (_fold(7) == 2).alias("held_out")))
