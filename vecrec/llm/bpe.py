@@ -32,12 +32,13 @@ from pyspark.sql import functions as F
 
 from vecrec.llm import hashing as H
 from vecrec.llm.lexicon import Lexicon, compile_lexicon
+from vecrec.llm.storage import stored, tidied
 from vecrec.session import scratch_root
 
 # Most frequent words compiled into the automaton; bounds its size whatever the corpus.
 LEXICON_WORDS = 50_000
 # Distinct words a worker remembers or counts before it starts afresh.
-MEMORY_WORDS = 400_000
+MEMORY_WORDS = 120_000
 
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # Contractions, runs of letters, single digits, and runs of anything else.
@@ -166,7 +167,7 @@ def frequent_words(docs: DataFrame, limit: int = LEXICON_WORDS) -> list[str]:
         yield flush()
 
     counts = docs.select("text").mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(limit).collect()
+    top = stored(counts, "word-counts").orderBy(F.desc("n"), "word").limit(limit).collect()
     return sorted({piece for row in top for piece in _PIECES.findall(normalise(row["word"]))})
 
 
@@ -186,6 +187,7 @@ def share_lexicon(docs: DataFrame, vocabulary: Vocabulary, limit: int = LEXICON_
 _ENCODERS: dict[str, Encoder] = {}
 
 
+@tidied
 def encode_documents(docs: DataFrame, vocabulary_path: str, lexicon_words: int = LEXICON_WORDS, keep_ids: bool = True) -> DataFrame:
     """Per document ``n_tokens``, hashes of its ids and of the text decoded from them, and with ``keep_ids`` the ids.
 
@@ -202,7 +204,7 @@ def encode_documents(docs: DataFrame, vocabulary_path: str, lexicon_words: int =
             _ENCODERS[name] = Encoder(shared.value, Lexicon(SparkFiles.get(name)))
         encoder = _ENCODERS[name]
         for batch in batches:
-            for row, end in H.slices(batch.column("text"), 4 << 20):
+            for row, end in H.slices(batch.column("text")):
                 counts, hashes, decoded, tokens = [], [], [], []
                 for text in batch.column("text").slice(row, end - row):
                     ids = encoder.encode(text.as_py())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vecrec.llm.storage import stored
+from vecrec.llm.storage import stored, tidied
 
 
 def _hook(links: DataFrame, node: str, other: str) -> DataFrame:
@@ -15,6 +15,7 @@ def _hook(links: DataFrame, node: str, other: str) -> DataFrame:
     return spread.select(F.col("other").alias("a"), F.col("least").alias("b")).union(least.select(F.col("node").alias("a"), F.col("least").alias("b"))).where("a <> b")
 
 
+@tidied
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node it is connected with, for every linked node but the roots themselves.
 

@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vecrec.llm import hashing as H
+from vecrec.llm.storage import tidied
 
 EDITS = 0.2
 RECALL = 0.99
@@ -195,6 +196,7 @@ def _key(copies: np.ndarray, picked: np.ndarray) -> np.ndarray:
     return key
 
 
+@tidied
 def find_quotations(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and item it quotes: word ``distance`` and the stretch of words at the closest quotation."""
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")

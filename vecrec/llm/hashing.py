@@ -96,7 +96,7 @@ def window_starts(rows: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]
     return first, row
 
 
-def slices(texts: pa.Array, max_bytes: int = 1 << 20):
+def slices(texts: pa.Array, max_bytes: int = 1 << 18):
     """Row ranges of a column of about ``max_bytes`` text each, so that working memory stays bounded; a longer row stands alone."""
     _, offsets = text_buffer(texts)
     row = 0

@@ -43,7 +43,7 @@ from pyspark.sql import functions as F
 
 from vecrec.llm import hashing as H
 from vecrec.llm.components import connected_components
-from vecrec.llm.storage import stored
+from vecrec.llm.storage import stored, tidied
 
 WORDS = 5
 PERCENT = 80
@@ -180,6 +180,7 @@ def _pairs_left(index: DataFrame) -> tuple[int, int]:
     return int(row[0] or 0), int(row[1] or 0)
 
 
+@tidied
 def link_components(sets: DataFrame) -> DataFrame:
     """``node`` and ``root`` of every set linked with a smaller node; ``sets`` holds ``node``, ``n`` and ``common``."""
     schema = ", ".join(f"{c} bigint" for c in _ENTRY)
@@ -216,6 +217,7 @@ def link_components(sets: DataFrame) -> DataFrame:
     return connected_components(links.union(_verified(stored(pairs.select("a", "b"), "pairs"), sets)))
 
 
+@tidied
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Per document ``n_shingles`` and ``component_id``, the smallest id reachable by links."""
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint"), "text")

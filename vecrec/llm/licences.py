@@ -21,7 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vecrec.llm.storage import stored
+from vecrec.llm.storage import stored, tidied
 
 FEATURES = 1 << 14
 TRAINING_PARAGRAPHS = 6000
@@ -62,6 +62,7 @@ def _features(paragraphs: DataFrame) -> DataFrame:
     return HashingTF(numFeatures=FEATURES, binary=True, inputCol="terms", outputCol="features").transform(terms)
 
 
+@tidied
 def find_licences(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``paragraph`` (line number from 0), ``family``, ``probability`` and template ``overlap`` of every confirmed notice."""
     spark = docs.sparkSession

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vecrec.llm import hashing as H
-from vecrec.llm.storage import stored
+from vecrec.llm.storage import stored, tidied
 
 STATES = 8
 FREQUENT = 2000
@@ -236,6 +236,7 @@ def _code_texts(docs: DataFrame) -> tuple[DataFrame, int, np.ndarray]:
     return coded, int(tokens), totals[:, 0]
 
 
+@tidied
 def score_texts(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """Log10 probability of every text under the unigram model (``base_score``) and the trained one (``score``).
 

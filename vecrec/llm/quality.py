@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vecrec.llm import hashing as H
-from vecrec.llm.storage import stored
+from vecrec.llm.storage import stored, tidied
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -182,6 +182,7 @@ def fit_cutoffs(stats: DataFrame, labels: DataFrame, risk: float = 0.05, error:
     return counts.groupBy("stratum").applyInPandas(choose, schema)
 
 
+@tidied
 def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang", risk: float = 0.05, error: float = 0.05) -> DataFrame:
     """Per document its statistics, ``base_failed`` and ``kept``: it passes the base rule and every cutoff of its stratum."""
     stats = stored(document_stats(docs, stratum), "quality-stats")

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vecrec.llm.storage import stored
+from vecrec.llm.storage import stored, tidied
 
 _MARKS = r"^[\s>]*"
 
@@ -65,6 +65,12 @@ def rebuild_conversations(messages: DataFrame) -> DataFrame:
 
     ``messages`` holds ``message_id``, ``sent_at`` and ``text``.
     """
+    return _place(messages).orderBy("conversation_id", "depth", "sent_at", "message_id")
+
+
+@tidied
+def _place(messages: DataFrame) -> DataFrame:
+    """Every message with its place in its conversation, in no order."""
     once = messages.where("message_id is not null").groupBy("message_id").agg(F.min(F.struct("sent_at", F.coalesce("text", F.lit("")).alias("text"))).alias("m")).select("message_id", "m.*")
     once = stored(once, "messages")
     parents = stored(find_parents(once), "message-parents")
@@ -72,4 +78,4 @@ def rebuild_conversations(messages: DataFrame) -> DataFrame:
     placed = once.join(parents, "message_id", "left").join(_ancestors(parents), "message_id", "left")
     return placed.select(
         F.coalesce("root", "message_id").alias("conversation_id"), F.coalesce("depth", F.lit(0)).alias("depth"), "sent_at", "message_id", "parent_id", F.trim(own).alias("text")
-    ).orderBy("conversation_id", "depth", "sent_at", "message_id")
+    )

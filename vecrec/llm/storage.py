@@ -1,13 +1,22 @@
-"""Intermediate tables written to the cluster's shared folder."""
+"""Intermediate tables written to the cluster's shared folder, and removed once they have served."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import functools
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 
 from vecrec.session import output_dir
 
-# Drops a finished job's shuffle files, so that a chain of stored steps needs the disk of its largest step only.
-_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_WRITING = {
+    # Drops a finished job's shuffle files, so that a chain of stored steps needs the disk of its largest step only.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Whole documents travel in small batches, so that long texts don't fill a worker's memory.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+}
+# Tables written by the operators that are running, innermost last.
+_WRITTEN: list[list[str]] = []
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -18,10 +27,43 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = output_dir(spark, name, fresh=True)
-    before = spark.conf.get(_CLEANUP)
-    spark.conf.set(_CLEANUP, "true")
+    if _WRITTEN:
+        _WRITTEN[-1].append(path)
+    before = {key: spark.conf.get(key) for key in _WHILE_WRITING}
     try:
+        for key, value in _WHILE_WRITING.items():
+            spark.conf.set(key, value)
         df.write.parquet(path)
     finally:
-        spark.conf.set(_CLEANUP, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def tidied(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Store an operator's result and remove the tables that it wrote on the way."""
+
+    @functools.wraps(operator)
+    def run(*args, **kwargs) -> DataFrame:
+        _WRITTEN.append([])
+        try:
+            result = operator(*args, **kwargs)
+            _WRITTEN.append([])  # keeps the result out of the list to remove
+            try:
+                result = stored(result, operator.__name__)
+            finally:
+                kept = _WRITTEN.pop()
+        finally:
+            _remove(_WRITTEN.pop())
+        if _WRITTEN:
+            _WRITTEN[-1].extend(kept)
+        return result
+
+    return run
+
+
+def _remove(paths: list[str]) -> None:
+    spark = SparkSession.active()
+    for name in paths:
+        path = spark._jvm.org.apache.hadoop.fs.Path(name)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

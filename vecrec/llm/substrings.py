@@ -9,7 +9,7 @@ time, and ties are resolved by ranks computed beforehand:
   smallest hash among its ``GRAM``-byte substrings.  The choice depends on the
   string alone, so equal strings anywhere are sampled at the same offset, and
   comparing suffixes at sampled positions misses no match.  About one position
-  in 16 is sampled.
+  in 14 is sampled.
 * The strings sampled at one position follow each other; the hash of the text
   they cover is the position's *rank*: sampled suffixes of equal rank agree on
   all those strings at once, however long the common text runs on.
@@ -35,12 +35,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vecrec.llm import hashing as H
-from vecrec.llm.storage import stored
+from vecrec.llm.storage import stored, tidied
 
 LENGTH = 50
-GRAM = 20
+GRAM = 24
 # Text hashed at a time; its byte positions must fit the low bits of a hash.
-SLICE = 2 << 20
+SLICE = 1 << 19
 _POSITION_BITS = 32
 
 
@@ -102,7 +102,7 @@ def _rank_suffixes(batches):
             doc = ids[begin:end][row]
             state = np.where(_starts_earlier(s["rank"], doc), _SETTLED, _OPEN).astype(np.int32)
             start, stop = s["first"] - offsets[row], s["last"] - offsets[row] + 1
-            yield _batch(state=state, doc_id=doc, text_key=keys[begin:end][row], start=start, stop=stop, bucket=s["bucket"], rank=s["rank"])
+            yield _batch(state=state, doc_id=doc, text_key=keys[begin:end][row], start=start, stop=stop, bucket=s["bucket"] * state.astype(np.uint64), rank=s["rank"] * state.astype(np.uint64))
 
 
 def _hash_strings(batches):
@@ -120,7 +120,7 @@ def _hash_strings(batches):
             key = H.SpanHasher(H.BYTE_VALUES[data])(first, first + LENGTH)
             doc = ids[begin:end][row]
             state = np.where(_starts_earlier(key, doc), _SETTLED, _OPEN).astype(np.int32)
-            yield _batch(state=state, doc_id=doc, text_key=keys[begin:end][row], start=at, stop=at + 1, bucket=key, rank=key)
+            yield _batch(state=state, doc_id=doc, text_key=keys[begin:end][row], start=at, stop=at + 1, bucket=key * state.astype(np.uint64), rank=np.zeros_like(at))
 
 
 def _sort_buckets(batches):
@@ -190,13 +190,14 @@ def _cut(text: bytes, start: np.ndarray, stop: np.ndarray) -> tuple[bytes, int,
     return np.frombuffer(text, dtype=np.uint8)[~gone].tobytes(), int(gone.sum()), runs
 
 
+@tidied
 def remove_repeats(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Per document the remaining text, the SHA-256 of its bytes, and how many bytes and runs were removed.
 
     ``kept`` is the remaining text as a string, where a letter cut in half goes
     whole; the hash covers the remaining bytes as they are.  Columns named in ``carry`` come along in a struct ``document``.
     """
-    columns = [F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_key"), F.coalesce("text", F.lit("")).alias("text")]
+    columns = [F.col("doc_id").cast("bigint").alias("doc_id"), F.hash("text").cast("bigint").alias("text_key"), F.coalesce("text", F.lit("")).alias("text")]
     if carry:
         columns.append(F.struct(*carry).alias("document"))
     keyed = docs.select(columns)

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vecrec.llm import hashing as H
+from vecrec.llm.storage import stored, tidied
 
 # Most features kept and most labelled documents fitted; both bound the model, not the texts scored.
 FEATURES = 2000
@@ -36,7 +37,7 @@ FIT_ROWS = 20_000
 LEAST_TOXIC = 3
 LEAST_RATIO = 8.0
 BEGINNINGS = (4, 5, 6)
-MEMORY_WORDS = 400_000
+MEMORY_WORDS = 120_000
 
 # Letters that digits and signs are used for.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e"}
@@ -71,7 +72,7 @@ def train_letters(docs: DataFrame) -> np.ndarray:
         cells = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], names=["cell", "n"])
 
-    found = docs.select("text").mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    found = stored(docs.select("text").mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")), "letter-counts").toPandas()
     counts = np.zeros(28**3)
     counts[found["cell"].astype(int)] = found["n"]
     counts = counts.reshape(28, 28, 28)
@@ -166,7 +167,7 @@ def _pick_features(labelled: DataFrame, letters: np.ndarray) -> dict[str, int]:
     counts = labelled.select("text", "toxic").mapInArrow(count, "feature string, clean bigint, toxic bigint").groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     ratio = ((F.col("toxic") + 0.5) / (size.get(1, 0) + 1)) / ((F.col("clean") + 0.5) / (size.get(0, 0) + 1))
     telling = counts.where((F.col("toxic") >= LEAST_TOXIC) & (ratio >= LEAST_RATIO))
-    top = telling.orderBy(F.desc(F.col("toxic") * F.log(ratio)), "feature").limit(FEATURES).collect()
+    top = stored(telling, "toxic-features").orderBy(F.desc(F.col("toxic") * F.log(ratio)), "feature").limit(FEATURES).collect()
     return {r.feature: k for k, r in enumerate(top)}
 
 
@@ -187,6 +188,7 @@ def _fit(rows: list[tuple[set, int]], features: int) -> np.ndarray:
     return weights
 
 
+@tidied
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) of every document, learned from ``labels`` (``doc_id``, ``toxic`` 0 or 1)."""
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")

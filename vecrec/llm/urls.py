@@ -20,7 +20,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vecrec.llm.storage import stored
+from vecrec.llm.storage import stored, tidied
 
 DAMPING = 0.85
 ROUNDS = 12
@@ -75,6 +75,7 @@ def host_flows(links: DataFrame, seeds: DataFrame) -> DataFrame:
     return rank.groupBy("host").agg(*flow.values())
 
 
+@tidied
 def judge_urls(pages: DataFrame, links: DataFrame, rules: dict[str, str]) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and the host's flows; ``links`` holds ``source`` and ``target`` hosts."""
     placed = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
