@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from made_documents import docs_of
 from vecrec.llm.bpe import Vocabulary, encode_documents, frequent_words
 from vecrec.llm.lexicon import Lexicon, compile_lexicon
 from vecrec.llm.queries import vocabulary_path

@@ -3,6 +3,7 @@
 import random
 import re
 
+from made_documents import docs_of
 from vecrec.llm.decontaminate import find_quotations, repetitions
 
 

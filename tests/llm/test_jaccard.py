@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 
+from made_documents import docs_of
 from vecrec.llm import jaccard
 from vecrec.llm.components import connected_components
 from vecrec.llm.jaccard import choose_matches, near_duplicates

@@ -2,6 +2,7 @@
 
 import random
 
+from made_documents import docs_of
 from vecrec.llm.licences import find_licences
 from vecrec.llm.quotes import rebuild_conversations
 from vecrec.llm.urls import host_flows, judge_urls

@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from made_documents import docs_of
 from vecrec.llm.markov import Model, expected_counts, forward, score_texts
 
 

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 
+from made_documents import docs_of
 from vecrec.llm.quality import binomial_tail, choose_cutoff, judge_quality
 
 

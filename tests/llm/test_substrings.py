@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+from made_documents import docs_of
 from vecrec.llm.substrings import LENGTH, remove_repeats
 
 

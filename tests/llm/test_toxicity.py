@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from made_documents import docs_of
 from vecrec.llm.toxicity import Reader, decode, score_toxicity, train_letters
 
 WORDS = "the of water stone river and market house green idea under silver winter garden number people bitter idiom".split()

@@ -38,7 +38,7 @@ from vecrec.session import scratch_root
 # Most frequent words compiled into the automaton; bounds its size whatever the corpus.
 LEXICON_WORDS = 50_000
 # Distinct words a worker remembers or counts before it starts afresh.
-MEMORY_WORDS = 120_000
+MEMORY_WORDS = 250_000
 
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # Contractions, runs of letters, single digits, and runs of anything else.
@@ -107,21 +107,30 @@ def chunks(text: str) -> list[str]:
 
 
 class _Memo(dict):
-    """Token ids of each chunk seen, as packed 32-bit integers."""
+    """Token ids of each chunk seen, as packed 32-bit integers.
+
+    A full memory becomes the old one, from which chunks met again are taken
+    over, so frequent chunks are never worked out twice.
+    """
 
     def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon | None):
         self._merge = vocabulary.merge
         self._listed = lexicon.get if lexicon else lambda piece: None
+        self._old: dict[str, bytes] = {}
 
     def __missing__(self, chunk: str) -> bytes:
-        out = array("I")
-        for piece in _PIECES.findall(normalise(chunk)):
-            ids = self._listed(piece)
-            out.extend(self._merge(piece) if ids is None else ids)
+        found = self._old.get(chunk)
+        if found is None:
+            out = array("I")
+            for piece in _PIECES.findall(normalise(chunk)):
+                ids = self._listed(piece)
+                out.extend(self._merge(piece) if ids is None else ids)
+            found = out.tobytes()
         if len(self) >= MEMORY_WORDS:
+            self._old = dict(self)
             self.clear()
-        self[chunk] = out.tobytes()
-        return self[chunk]
+        self[chunk] = found
+        return found
 
 
 class Encoder:

@@ -4,7 +4,8 @@ States that accept the same endings are shared, so the automaton stays small.
 It works as a transducer with number outputs: every arc carries how many
 listed words come before those it leads to, and the sum along a word's path is
 the word's place in sorted order, which points to its ids.  All parts lie in
-one block of 32-bit integers that readers map into memory and walk in place.
+one block of 32-bit integers, followed by the arcs' bytes, that readers map into
+memory and walk in place.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ import numpy as np
 
 # Header: number of states, arcs, words and ids.
 _HEADER = struct.Struct("<4i")
+# First bytes of a word whose state readers remember.
+_HEAD = 4
 
 
 def compile_lexicon(entries: dict[str, list[int]]) -> bytes:
@@ -66,8 +69,8 @@ def compile_lexicon(entries: dict[str, list[int]]) -> bytes:
         first_arc.append(len(labels))
     ids = [i for _, tokens in words for i in tokens]
     ends = np.concatenate([[0], np.cumsum([len(tokens) for _, tokens in words])]) if words else [0]
-    body = [[root], first_arc, accepts, labels, targets, skips, ends, ids]
-    return _HEADER.pack(len(states), len(labels), len(words), len(ids)) + b"".join(np.asarray(x, dtype="<i4").tobytes() for x in body)
+    body = [[root], first_arc, accepts, targets, skips, ends, ids]
+    return _HEADER.pack(len(states), len(labels), len(words), len(ids)) + b"".join(np.asarray(x, dtype="<i4").tobytes() for x in body) + bytes(labels) + bytes(-len(labels) % 4)
 
 
 class Lexicon:
@@ -80,24 +83,33 @@ class Lexicon:
         states, arcs, words, ids = cells[:4]
         at = 4
         parts = []
-        for n in (1, states + 1, states, arcs, arcs, arcs, words + 1, ids):
+        for n in (1, states + 1, states, arcs, arcs, words + 1, ids):
             parts.append(cells[at : at + n])
             at += n
-        root, self._first, self._accepts, self._labels, self._targets, self._skips, self._ends, self._ids = parts
+        root, self._first, self._accepts, self._targets, self._skips, self._ends, self._ids = parts
         self._root = root[0]
-
-    def get(self, word: str) -> list[int] | None:
-        """The word's token ids, or None if it isn't listed."""
-        state, place = self._root, 0
-        first, labels = self._first, self._labels
-        for byte in word.encode("utf-8"):
-            arc, end = first[state], first[state + 1]
-            while arc < end and labels[arc] != byte:
-                arc += 1
-            if arc == end:
+        self._labels = 4 * at
+        self._heads: dict[bytes, tuple[int, int] | None] = {}
+
+    def _walk(self, state: int, place: int, spelled: bytes) -> tuple[int, int] | None:
+        """The state that the bytes lead to and the listed words passed by, or None if no listed word goes on so."""
+        first, labels, find = self._first, self._labels, self._map.find
+        for k in range(len(spelled)):
+            arc = find(spelled[k : k + 1], labels + first[state], labels + first[state + 1]) - labels
+            if arc < 0:
                 return None
             place += self._skips[arc]
             state = self._targets[arc]
-        if not self._accepts[state]:
+        return state, place
+
+    def get(self, word: str) -> list[int] | None:
+        """The word's token ids, or None if it isn't listed."""
+        spelled = word.encode("utf-8")
+        head = spelled[:_HEAD]
+        if head not in self._heads:
+            self._heads[head] = self._walk(self._root, 0, head)
+        found = self._heads[head] and self._walk(*self._heads[head], spelled[_HEAD:])
+        if not found or not self._accepts[found[0]]:
             return None
+        place = found[1]
         return self._ids[self._ends[place] : self._ends[place + 1]].tolist()
