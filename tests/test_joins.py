@@ -22,9 +22,15 @@ def test_hot_keys_count_buckets(frames):
     assert got == [(7, 5)]
 
 
-def test_hot_keys_keep_only_the_heaviest(spark):
-    fact = spark.createDataFrame([(1,)] * 5 + [(2,)] * 9 + [(3,)] * 7, "k long")
-    assert [r.k for r in hot_keys(fact, "k", hot_rows=5, max_hot=2).collect()] == [2, 3]
+def test_every_hot_key_is_salted(spark):
+    fact = spark.createDataFrame([(1,)] * 5 + [(2,)] * 9 + [(3,)] * 7 + [(4,)] * 4, "k long")
+    assert {r.k: r._buckets for r in hot_keys(fact, "k", hot_rows=5).collect()} == {1: 1, 2: 2, 3: 2}
+
+
+def test_no_more_hot_keys_than_tasks(spark):
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fact = spark.range(100 * tasks).selectExpr(f"id % {4 * tasks} AS k")
+    assert hot_keys(fact, "k", hot_rows=2).count() == 0
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])

@@ -109,6 +109,35 @@ def test_resume_continues_a_stopped_run(spark, tmp_path):
     assert [r.epoch for r in more.collect()] == [1, 2, 3]
 
 
+def test_a_stop_between_state_and_record_repeats_the_epoch(spark, tmp_path, monkeypatch):
+    train, users, items, _ = planted(spark, users=60, events=6)
+    cfg = ops.FitConfig(hidden=(8, 8), embedding_width=8, epochs=2)
+    whole = ops.fit(train, users, items, None, str(tmp_path / "whole"), cfg).collect()
+    written = []
+
+    def stop_at_second(path, record, write=ops.stores.write_json):
+        if path.endswith("progress.json"):
+            written.append(path)
+            if len(written) == 2:
+                raise KeyboardInterrupt
+        write(path, record)
+
+    with monkeypatch.context() as m:
+        m.setattr(ops.stores, "write_json", stop_at_second)
+        with pytest.raises(KeyboardInterrupt):
+            ops.fit(train, users, items, None, str(tmp_path / "stopped"), cfg)
+    resumed = ops.fit(train, users, items, None, str(tmp_path / "stopped"), cfg).collect()
+    assert [(r.epoch, round(r.train_loss, 9)) for r in resumed] == [(r.epoch, round(r.train_loss, 9)) for r in whole]
+
+
+def test_new_data_or_settings_start_afresh(spark, tmp_path):
+    train, users, items, _ = planted(spark, users=60, events=6)
+    cfg, run = ops.FitConfig(hidden=(8, 8), embedding_width=8, epochs=1), str(tmp_path / "run")
+    first = ops.fit(train, users, items, None, run, cfg).first().train_loss
+    assert ops.fit(train.limit(100), users, items, None, run, cfg).first().train_loss != first
+    assert ops.fit(train, users, items, None, run, cfg).first().train_loss == pytest.approx(first)
+
+
 def test_estimator_fits_and_encodes(spark, tmp_path):
     from vecrec.operators.estimator import TwoTowerEstimator
 

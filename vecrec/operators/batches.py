@@ -19,6 +19,7 @@ from vecrec.functions import contrastive
 from vecrec.functions.kernels import list_matrix
 from vecrec.operators.joins import hot_keys, lookup_join
 from vecrec.operators.ordering import global_row_number
+from vecrec.session import materialize
 
 BATCH_SIZE = 256
 SHUFFLED_EPOCHS = (1, 2, 3)
@@ -160,6 +161,7 @@ def margin_violations(batched: DataFrame, with_total: bool = True) -> DataFrame:
     per = _per_batch(batched, compute, VIOLATION_SCHEMA)
     if not with_total:
         return per
+    per = materialize(per)  # one narrow row per batch, read twice
     total = per.agg(F.coalesce(F.sum("violations"), F.lit(0)).cast("bigint").alias("violations")).select(
         F.lit(-1).cast("bigint").alias("batch_id"), "violations"
     )

@@ -11,10 +11,9 @@ the row, and the key's dimension row is repeated once per bucket.  No task
 then joins more than about ``hot_rows`` fact rows of one key, and there is
 still one shuffle of the fact side.
 
-The hot-key table is broadcast.  Its size is bounded by construction: at
-most ``max_hot`` keys (the heaviest), each a key and a bucket count.  Keys
-beyond that limit take the ordinary path, where adaptive execution can still
-split a skewed partition.
+The hot-key table is broadcast.  Its size is bounded by construction: a hot
+key also has at least the mean number of rows of a shuffle task, so there are
+no more hot keys than shuffle tasks, and every one of them is salted.
 """
 
 from __future__ import annotations
@@ -24,27 +23,21 @@ from pyspark.sql import functions as F
 
 # Fact rows of one key that one join task is meant to hold.
 HOT_ROWS = 250_000
-# Most keys salted at once; keeps the broadcast hot-key table small.
-MAX_HOT_KEYS = 10_000
 
 
-def hot_keys(fact: DataFrame, key: str, hot_rows: int = HOT_ROWS, max_hot: int = MAX_HOT_KEYS) -> DataFrame:
-    """Keys with at least ``hot_rows`` fact rows and their bucket counts: ``(key, _buckets)``.
+def hot_keys(fact: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Keys with at least ``hot_rows`` fact rows and the mean rows of a task, and their bucket counts: ``(key, _buckets)``.
 
-    At most ``max_hot`` rows, the heaviest keys first.  A null key never
-    matches in a join, so it is never hot.
+    A null key never matches in a join, so it is never hot.
     """
     counts = (
         fact.filter(F.col(key).isNotNull())
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") >= hot_rows)
-    )
-    return (
-        counts.orderBy(F.col("_n").desc(), F.col(key).asc())
-        .limit(max_hot)
-        .select(key, F.ceil(F.col("_n") / F.lit(hot_rows)).cast("int").alias("_buckets"))
     )
+    tasks = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_task = F.greatest(F.lit(float(hot_rows)), counts.agg(F.sum("_n") / F.lit(tasks)).scalar())
+    return counts.withColumn("_limit", per_task).filter("_n >= _limit").select(key, F.ceil(F.col("_n") / F.col("_limit")).cast("int").alias("_buckets"))
 
 
 def lookup_join(
@@ -54,7 +47,6 @@ def lookup_join(
     how: str = "inner",
     *,
     hot_rows: int = HOT_ROWS,
-    max_hot: int = MAX_HOT_KEYS,
     salt_cols: list[str] | None = None,
     hot: DataFrame | None = None,
 ) -> DataFrame:
@@ -69,7 +61,7 @@ def lookup_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"lookup_join supports inner and left joins, not {how}")
-    hot = F.broadcast(hot if hot is not None else hot_keys(fact, key, hot_rows, max_hot))
+    hot = F.broadcast(hot if hot is not None else hot_keys(fact, key, hot_rows))
     salt_of = F.xxhash64(*[F.col(c) for c in (salt_cols or fact.columns)])
     salted_fact = (
         fact.join(hot, key, "left")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from vecrec.functions.vectors import dot, is_zero, l2_norm, with_normalized
 from vecrec.operators.joins import lookup_join
+from vecrec.session import materialize
 
 UNKNOWN = "unknown"
 # Tolerance on the L2 norm of a unit embedding.
@@ -62,9 +63,10 @@ def similarity_matrix(
     gathered into one array per query and the pairs are computed with array
     functions; no join multiplies rows.
     """
-    top = results.filter(F.col("rank") <= members).join(items.select("pin_id", "embedding"), "pin_id")
+    best = materialize(results.filter(F.col("rank") <= members).select(key, "rank", "pin_id"))  # read several times below
+    top = lookup_join(best, items.select("pin_id", "embedding"), "pin_id", salt_cols=[key, "pin_id"])
     top = top.select(key, F.col("rank").alias("pos"), "embedding")
-    have = top.select(key).distinct()
+    have = best.filter(F.col("rank") == 1).select(key)
     head = queries.join(have, key, "left_semi").select(key, F.lit(0).alias("pos"), "embedding")
     unit = with_normalized(head.unionByName(top), "embedding", "unit")
     grouped = unit.groupBy(key).agg(F.collect_list(F.struct("pos", "unit")).alias("m"))

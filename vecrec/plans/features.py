@@ -99,9 +99,12 @@ def _item_vectors(spark: SparkSession, base: str, stats: dict, engagement: DataF
     return ops.item_vectors(_enriched_items(spark, base, keep, engagement), vocab, stats)
 
 
-def feature_store(spark: SparkSession, base: str, force: bool = False) -> str:
+def feature_store(spark: SparkSession, base: str, force: bool = False, feature_splits: list[str] | None = None) -> str:
     """Write pinner and pin feature tables and the scaling statistics.
 
+    ``feature_splits`` names the splits whose interactions feed the engagement
+    statistics; all three by default.
+
     Skipped when a complete store for the same inputs exists.  The
     engagement statistics (one narrow row per pinner and per pin) are
     aggregated from the interactions once and written, so the scaling
@@ -110,10 +113,10 @@ def feature_store(spark: SparkSession, base: str, force: bool = False) -> str:
     to scale both tables.
     """
     inputs = [table_path(base, n) for n in ("pin_events", "pinners", "pins", "categories")]
-    path = output_dir(spark, "features", *inputs)
+    path = output_dir(spark, "-".join(["features", *(feature_splits or [])]), *inputs)
     if stores.exists(f"{path}/items") and not force:
         return path
-    pairs = interactions(spark, base)
+    pairs = interactions(spark, base, feature_splits)
     ops.user_engagement(pairs, pairs_unique=True).write.mode("overwrite").parquet(f"{path}/user_engagement")
     ops.item_engagement(pairs, pairs_unique=True).write.mode("overwrite").parquet(f"{path}/item_engagement")
     user_eng = spark.read.parquet(f"{path}/user_engagement")
@@ -127,9 +130,9 @@ def feature_store(spark: SparkSession, base: str, force: bool = False) -> str:
     return path
 
 
-def stored_features(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def stored_features(spark: SparkSession, base: str, feature_splits: list[str] | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Pinner vectors, pin vectors and statistics from the feature store."""
-    path = feature_store(spark, base)
+    path = feature_store(spark, base, feature_splits=feature_splits)
     users = spark.read.schema(_FEATURE_SCHEMA).parquet(f"{path}/users").withColumnRenamed("id", "pinner_id")
     items = spark.read.schema(_FEATURE_SCHEMA).parquet(f"{path}/items").withColumnRenamed("id", "pin_id")
     stats = spark.read.schema(_STATS_SCHEMA).parquet(f"{path}/stats")
@@ -146,9 +149,14 @@ def item_vectors(spark: SparkSession, base: str) -> DataFrame:
     return stored_features(spark, base)[1]
 
 
-def build_feature_tables(spark: SparkSession, base: str) -> DataFrame:
+def build_train_features(spark: SparkSession, base: str) -> DataFrame:
+    """Vectors whose engagement statistics know train interactions only, so that held-out events never leak in."""
+    return build_feature_tables(spark, base, ["train"])
+
+
+def build_feature_tables(spark: SparkSession, base: str, feature_splits: list[str] | None = None) -> DataFrame:
     """Scaled vectors of every pinner and pin, with the statistics kept for reuse."""
-    users, items, _ = stored_features(spark, base)
+    users, items, _ = stored_features(spark, base, feature_splits)
     return users.select(F.lit("pinner").alias("entity"), F.col("pinner_id").alias("id"), "features").unionByName(
         items.select(F.lit("pin").alias("entity"), F.col("pin_id").alias("id"), "features")
     )

@@ -155,9 +155,14 @@ def _encoded_index(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame
     return assign_cells(items, centroids), centroids
 
 
-def _recommend_ivf(spark: SparkSession, base: str, queries: DataFrame) -> DataFrame:
+def _search_catalogue(spark: SparkSession, base: str, queries: DataFrame) -> DataFrame:
+    """Top 20 pins per query through an IVF index over the encoded catalogue."""
     postings, centroids = _encoded_index(spark, base)
-    top = materialize(_ivf_search(queries, postings, centroids, NPROBE, TOP_K, qid="pinner_id"))
+    return _ivf_search(queries, postings, centroids, NPROBE, TOP_K, qid="pinner_id")
+
+
+def _recommend_ivf(spark: SparkSession, base: str, queries: DataFrame) -> DataFrame:
+    top = materialize(_search_catalogue(spark, base, queries))
     pins = read_table(spark, base, "pins").select("pin_id", F.col("primary_category").alias("category"))
     return lookup_join(top, pins, "pin_id", "left", salt_cols=["pinner_id", "pin_id"]).select(
         "pinner_id", "rank", "pin_id", "score", "category"
@@ -173,7 +178,7 @@ def evaluate_ivf(spark: SparkSession, base: str) -> DataFrame:
     """Ranking quality of the checkpoint when test retrieval goes through the IVF index."""
     truth = test_rows(spark, base)
     queries = model_jobs.encode_pinner_base(spark, base).join(truth.select("pinner_id"), "pinner_id", "left_semi")
-    return metrics.ranking_metrics(truth, _recommend_ivf(spark, base, queries))
+    return metrics.ranking_metrics(truth, _search_catalogue(spark, base, queries))
 
 
 # ------------------------------------------------------------ learned cells

@@ -12,7 +12,7 @@ from vecrec.plans.cleaning import interactions
 from vecrec.plans.retrieval import exact_topk
 from vecrec.session import materialize, output_dir
 from vecrec.sources import stores
-from vecrec.sources.tables import read_embeddings, read_table
+from vecrec.sources.tables import read_embeddings, read_table, table_path
 
 # Items shown next to each query in the similarity matrix.
 MATRIX_MEMBERS = 8
@@ -54,7 +54,7 @@ def embedding_quality_report(spark: SparkSession, base: str) -> DataFrame:
 
 def embedding_store(spark: SparkSession, base: str) -> DataFrame:
     """Write the pin embeddings to a keyed store and read them back with a declared schema."""
-    path = output_dir(spark, "embedding_store", fresh=True)
+    path = output_dir(spark, "embedding_store", table_path(base, "pin_embeddings"))
     stores.write_embeddings(read_embeddings(spark, base, "pin_embeddings"), path, "pin_id")
     return stores.read_embeddings(spark, path, "pin_id")
 

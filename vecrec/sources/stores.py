@@ -103,7 +103,8 @@ def write_index(centroids: DataFrame, postings: DataFrame, path: str) -> dict:
     Records ``nlist`` and the number of filed vectors beside the tables.
     """
     centroids.select("cell_id", "centroid").write.mode("overwrite").parquet(f"{path}/centroids")
-    postings.select("pin_id", "embedding", "cell_id").write.mode("overwrite").partitionBy("cell_id").parquet(
+    # Rows of a cell go to one task, or to several where the cell is large, so files per cell don't grow with the tasks.
+    postings.select("pin_id", "embedding", "cell_id").hint("rebalance", "cell_id").write.mode("overwrite").partitionBy("cell_id").parquet(
         f"{path}/postings"
     )
     spark = centroids.sparkSession
