@@ -37,9 +37,9 @@ FREQUENT = 2000
 CLASSES = 256
 ROUNDS = 4
 # Text that shares one vocabulary.
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 7 << 20
 # Tokens whose state probabilities are held at once.
-BATCH_TOKENS = 100_000
+BATCH_TOKENS = 300_000
 
 _END = np.uint64(0x5EED)
 _SYMBOLS = FREQUENT + CLASSES + 1
@@ -54,11 +54,12 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     words = H.SpanHasher(H.BYTE_VALUES[data])(start, stop)
     last = data[stop - 1].astype(np.int64)
     ending = (data[np.maximum(stop - 2, start)].astype(np.int64) * 31 + last * 7 + np.minimum(stop - start, 12)) % CLASSES
+    ending = ending.astype(np.int16)
     at = rows[1:]
     return np.insert(words, at, _END), np.insert(ending, at, 0), rows + np.arange(len(rows))
 
 
-_BLOCK = "block bigint, doc_id array<bigint>, held_out array<boolean>, length array<int>, token array<int>, word array<bigint>, class array<int>, n array<bigint>"
+_BLOCK = "block bigint, doc_id array<bigint>, held_out array<boolean>, length array<int>, token array<int>, word array<bigint>, class array<int>, n array<int>"
 
 
 def _pack(batches):
@@ -71,7 +72,7 @@ def _pack(batches):
         docs, held, length, words, classes = (np.concatenate(c) for c in zip(*parts))
         vocabulary, first, token = np.unique(words, return_index=True, return_inverse=True)
         training = np.repeat(~held, length)
-        columns = [docs, held, length.astype(np.int32), token.astype(np.int32), vocabulary.view(np.int64), classes[first].astype(np.int32), np.bincount(token[training], minlength=len(vocabulary))]
+        columns = [docs, held, length.astype(np.int32), token.astype(np.int32), vocabulary.view(np.int64), classes[first].astype(np.int32), np.bincount(token[training], minlength=len(vocabulary)).astype(np.int32)]
         number += 1
         name = (TaskContext.get().partitionId() << 32) + number
         return pa.RecordBatch.from_arrays([pa.array([name]), *(pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), pa.array(c)) for c in columns)], names=[c.split()[0] for c in _BLOCK.split(", ")])
@@ -147,7 +148,7 @@ def expected_counts(model: Model, symbols: np.ndarray, first: np.ndarray, length
     """Expected starts, moves and emissions of a group of sequences, in one flat array."""
     states = len(model.start)
     _, history = forward(model, symbols, first, length, keep=True)
-    beta = np.ones((0, states))
+    beta = np.ones((0, states), dtype=model.move.dtype)
     posteriors, places, move = [], [], np.zeros((states, states))
     for step in range(len(history) - 1, -1, -1):
         alpha, _, _ = history[step]
@@ -171,7 +172,9 @@ def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _train(coded: DataFrame, model: Model) -> Model:
-    shared = coded.sparkSession.sparkContext.broadcast(model)
+    # Expected counts need no double precision; scores get it.
+    single = Model(*(x.astype(np.float32) for x in (model.start, model.move, model.emit)))
+    shared = coded.sparkSession.sparkContext.broadcast(single)
 
     def count(batches):
         total = 0
@@ -217,7 +220,7 @@ def _code_texts(docs: DataFrame) -> tuple[DataFrame, int, np.ndarray]:
         for batch in batches:
             for k in range(len(batch)):
                 row = {c: batch.column(c)[k].values for c in batch.schema.names if c != "block"}
-                c, symbol = row["n"].to_numpy().copy(), FREQUENT + row["class"].to_numpy()
+                c, symbol = row["n"].to_numpy().astype(np.int64), FREQUENT + row["class"].to_numpy()
                 if row["known"] is not None:
                     place = row["known"].field("place").to_numpy()
                     c[place], symbol[place] = row["known"].field("c").to_numpy(), row["known"].field("symbol").to_numpy()
@@ -232,7 +235,7 @@ def _code_texts(docs: DataFrame) -> tuple[DataFrame, int, np.ndarray]:
                 for at in range(0, len(out), 2000):
                     yield out.slice(at, 2000)
 
-    coded = stored(blocks.join(back, "block", "left").mapInArrow(code, _CODED), "markov-texts")
+    coded = stored(blocks.drop("word").join(back, "block", "left").mapInArrow(code, _CODED), "markov-texts")
     return coded, int(tokens), totals[:, 0]
 
 

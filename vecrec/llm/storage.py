@@ -33,7 +33,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     try:
         for key, value in _WHILE_WRITING.items():
             spark.conf.set(key, value)
-        df.write.parquet(path)
+        df.write.parquet(path, compression="zstd")
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
