@@ -203,8 +203,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
             found = [list(reader.features(text.as_py())) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int32())), batch.column("toxic")], names=["found", "toxic"])
 
-    drawn = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_ROWS).select("text", "toxic")
-    rows = [(set(r.found), r.toxic) for r in drawn.mapInArrow(find, "found array<int>, toxic int").collect()]
+    # Ids are drawn first, so that only the texts drawn come together.
+    drawn = stored(known_labels.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(FIT_ROWS), "drawn-labels")
+    fitted = stored(texts.join(drawn, "doc_id").select("text", "toxic").mapInArrow(find, "found array<int>, toxic int"), "fitted-texts")
+    rows = [(set(r.found), r.toxic) for r in fitted.collect()]
     weights = _fit(rows, len(known)) if rows else np.array([-5.0])
 
     def score(batches):
