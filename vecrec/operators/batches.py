@@ -86,7 +86,8 @@ def _per_batch(batched: DataFrame, compute, schema: T.StructType) -> DataFrame:
         v = list_matrix(tbl.column("v"))
         w = tbl.column("weight").to_numpy(zero_copy_only=False).astype(np.float64)
         pos = tbl.column("pos").to_numpy()
-        return compute(int(tbl.column("batch_id")[0].as_py()), pos, u @ v.T, w)
+        # A matrix product may round equal columns differently; summed alike, a pin that occurs twice ties with itself.
+        return compute(int(tbl.column("batch_id")[0].as_py()), pos, np.einsum("ij,kj->ik", u, v), w)
 
     return src.groupBy("batch_id").applyInArrow(run, schema)
 
