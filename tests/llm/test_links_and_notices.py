@@ -44,6 +44,14 @@ def test_flows_equal_direct_iteration(spark):
     assert all(abs(found.get(h, 0) - rank[h]) < 1e-12 for h in hosts)
 
 
+def test_counted_links_weigh_as_much_as_repeated_ones(spark):
+    seeds = spark.createDataFrame([("trust", "a", 1.0)], "flow string, host string, weight double")
+    single = spark.createDataFrame([("a", "b")] * 3 + [("a", "c")], "source string, target string")
+    counted = spark.createDataFrame([("a", "b", 2), ("a", "b", 1), ("a", "c", 1)], "source string, target string, times bigint")
+    one, other = ({r.host: r.trust for r in host_flows(links, seeds).collect()} for links in (single, counted))
+    assert one == other and abs(one["b"] - 3 * one["c"]) < 1e-12
+
+
 def test_conversations_are_rebuilt(spark):
     mails = [
         ("a", 1, "Shall we meet?\nBring  the map."), ("b", 2, "Yes.\n> shall we MEET?"), ("c", 3, "At noon then.\n> Yes.\n>> Shall we meet?"),

@@ -57,10 +57,12 @@ def _shares(weights: DataFrame, by: list[str], value: str) -> DataFrame:
 def host_flows(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """``host``, ``trust`` and ``distrust``.
 
-    ``links`` holds ``source`` and ``target`` hosts; ``seeds`` holds ``flow``
-    (``trust`` or ``distrust``), ``host`` and ``weight``.
+    ``links`` holds ``source`` and ``target`` hosts and, if links are already
+    counted, their number ``times``; ``seeds`` holds ``flow`` (``trust`` or
+    ``distrust``), ``host`` and ``weight``.
     """
-    pairs = links.where("source <> '' and target <> '' and source <> target").groupBy("source", "target").agg(F.count(F.lit(1)).alias("share"))
+    number = F.sum("times") if "times" in links.columns else F.count(F.lit(1))
+    pairs = links.where("source <> '' and target <> '' and source <> target").groupBy("source", "target").agg(number.alias("share"))
     forward = pairs.select(F.lit("trust").alias("flow"), F.col("source").alias("host"), F.col("target").alias("next"), "share")
     backward = pairs.select(F.lit("distrust").alias("flow"), F.col("target").alias("host"), F.col("source").alias("next"), "share")
     edges = stored(_shares(forward.union(backward), ["flow", "host"], "share"), "host-links")
@@ -77,7 +79,7 @@ def host_flows(links: DataFrame, seeds: DataFrame) -> DataFrame:
 
 @tidied
 def judge_urls(pages: DataFrame, links: DataFrame, rules: dict[str, str]) -> DataFrame:
-    """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and the host's flows; ``links`` holds ``source`` and ``target`` hosts."""
+    """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and the host's flows; ``links`` is as in ``host_flows``."""
     placed = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     ruled = placed.withColumn("found", fitting_rule(F.col("host"), F.col("path"), rules)).select("page_id", "host", "path", "found.rule", "found.verdict")
     seeds = ruled.where("verdict is not null").groupBy(F.when(F.col("verdict") == "allow", "trust").otherwise("distrust").alias("flow"), "host").agg(F.count(F.lit(1)).cast("double").alias("weight"))
