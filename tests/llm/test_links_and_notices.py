@@ -65,6 +65,28 @@ def test_conversations_are_rebuilt(spark):
     assert rebuild_conversations(spark.createDataFrame([], "message_id string, sent_at bigint, text string")).count() == 0
 
 
+def test_shared_lines_do_not_outvote_distinctive_ones(spark):
+    # Mails made up for the test: all carry one disclaimer, and one thread is sent again later.
+    disclaimer = "This message is confidential and meant for the person named above only."
+    mails = [(f"m{k:03}", k, f"Note {k}\n{disclaimer}") for k in range(200)]
+    mails += [("ask", 300, f"Lunch?\nAt one.\n{disclaimer}"), ("late", 301, f"Other news\n{disclaimer}"), ("answer", 302, f"Yes!\n> {disclaimer}\n> Lunch?")]
+    mails += [("two", 303, f"Lunch?\n{disclaimer}"), ("more", 304, f"Lunch?\nBring bread.\n{disclaimer}"), ("reply", 305, f"Gladly.\n> Lunch?\n> {disclaimer}")]
+    mails += [(f"{name}{copy}", 400 + 10 * copy + k, text) for copy in range(3) for k, (name, text) in enumerate([("first", "Who sings?"), ("second", "I do.\n> Who sings?"), ("third", "Good.\n> I do.\n>> Who sings?")])]
+    wanted = {"answer": "ask", "reply": "two"} | {f"second{k}": f"first{k}" for k in range(3)} | {f"third{k}": f"second{k}" for k in range(3)}
+    mails += [("at once 1", 500, "Who is in?"), ("at once 2", 500, "Me.\n> Who is in?"), ("no time 1", None, "When?"), ("no time 2", None, "Now.\n> When?")]
+    wanted |= {"at once 2": "at once 1", "no time 2": "no time 1"}
+    table = spark.createDataFrame(mails, "message_id string, sent_at bigint, text string")
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    try:
+        # Without merged partitions the disclaimer is spread over several.
+        for merged in ("true", "false"):
+            spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", merged)
+            found = rebuild_conversations(table).collect()
+            assert {r.message_id: r.parent_id for r in found if r.parent_id} == wanted and len(found) == len(mails)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+
+
 def test_notices_are_found_and_confirmed(spark, docs_of):
     rng = random.Random(4)
     words = "the of water license public version stone general work under green river terms free".split()
