@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 
 from made_documents import docs_of
 from vecrec.llm import jaccard
@@ -85,3 +86,11 @@ def test_components_of_a_long_chain(spark):
     links = [(k + 1, k) for k in range(40)] + [(100, 101), (100, 102), (7, 7)]
     roots = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
     assert roots == {**{k: 0 for k in range(1, 41)}, 101: 100, 102: 100}
+
+
+def test_equal_texts_share_an_identity_wherever_they_stand():
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices("abcdefghij", k=80)) for _ in range(50)] * 2
+    batch = pa.RecordBatch.from_arrays([pa.array(range(100)), pa.array(texts)], names=["doc_id", "text"])
+    ids = [i for part in jaccard._screen([batch]) for i in part.column("set_id").to_pylist()]
+    assert ids[:50] == ids[50:] and len(set(ids)) == 50

@@ -86,7 +86,7 @@ def _screen(batches):
         for begin, end in H.slices(batch.column("text")):
             keys, rows = shingle_sets(batch.column("text").slice(begin, end - begin))
             n = np.diff(rows)
-            identity = np.diff(np.concatenate([[0], np.cumsum(H.mix(keys.view(np.uint64)))]).astype(np.uint64)[rows]).view(np.int64)
+            identity = np.diff(np.concatenate([np.zeros(1, np.uint64), np.cumsum(H.mix(keys.view(np.uint64)))])[rows]).view(np.int64)
             prefix = np.minimum(n, n - _needed(n) + 1 + (n * SCREEN).astype(np.int64))
             at = np.arange(prefix.sum()) - np.repeat(np.cumsum(prefix) - prefix - rows[:-1], prefix)
             yield pa.RecordBatch.from_arrays(
