@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vecrec.llm import bpe, decontaminate, jaccard, licences, markov, quality, substrings, toxicity
+from vecrec.llm import bpe, decontaminate, jaccard, licences, markov, personal_data, quality, substrings, toxicity
 from vecrec.sources.tables import read_table
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -64,3 +64,8 @@ def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
     """Log probability of every document under models learned from the documents outside fold 2 of 7."""
     docs = read_table(spark, base, "documents")
     return markov.score_texts(docs.select("doc_id", "text", (_fold(7) == 2).alias("held_out")))
+
+
+def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Where every document holds personal data, with counts of the base kinds and a hash of their places."""
+    return personal_data.span_digests(personal_data.find_personal_data(read_table(spark, base, "documents")))
