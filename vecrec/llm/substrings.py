@@ -87,8 +87,10 @@ def _batch(**columns: np.ndarray) -> pa.RecordBatch:
 
 # State of a stretch of strings: known to start in a smaller document; not known yet; to be compared string by string.
 _SETTLED, _OPEN, _COMPARE = 0, 1, 2
-_STRETCH = "state int, doc_id bigint, text_key bigint, start bigint, stop bigint"
+_STRETCH = "state int, doc_id bigint, text_key bigint, place bigint"
 _STRETCH_COLUMNS = [part.split()[0] for part in _STRETCH.split(", ")]
+# A place holds where a stretch starts and, in its low bits, how many strings start there; never more than LENGTH.
+_COUNT_BITS = 6
 
 
 def _rank_suffixes(batches):
@@ -101,8 +103,8 @@ def _rank_suffixes(batches):
             row = s["row"]
             doc = ids[begin:end][row]
             state = np.where(_starts_earlier(s["rank"], doc), _SETTLED, _OPEN).astype(np.int32)
-            start, stop = s["first"] - offsets[row], s["last"] - offsets[row] + 1
-            yield _batch(state=state, doc_id=doc, text_key=keys[begin:end][row], start=start, stop=stop, bucket=s["bucket"] * state.astype(np.uint64), rank=s["rank"] * state.astype(np.uint64))
+            place = (s["first"] - offsets[row] << _COUNT_BITS) + s["last"] - s["first"] + 1
+            yield _batch(state=state, doc_id=doc, text_key=keys[begin:end][row], place=place, bucket=s["bucket"] * state.astype(np.uint64), rank=s["rank"] * state.astype(np.uint64))
 
 
 def _hash_strings(batches):
@@ -120,7 +122,7 @@ def _hash_strings(batches):
             key = H.SpanHasher(H.BYTE_VALUES[data])(first, first + LENGTH)
             doc = ids[begin:end][row]
             state = np.where(_starts_earlier(key, doc), _SETTLED, _OPEN).astype(np.int32)
-            yield _batch(state=state, doc_id=doc, text_key=keys[begin:end][row], start=at, stop=at + 1, bucket=key * state.astype(np.uint64), rank=np.zeros_like(at))
+            yield _batch(state=state, doc_id=doc, text_key=keys[begin:end][row], place=(at << _COUNT_BITS) + 1, bucket=key * state.astype(np.uint64), rank=np.zeros_like(at))
 
 
 def _sort_buckets(batches):
@@ -160,17 +162,19 @@ def _sort_buckets(batches):
 def _settle(rows: DataFrame, name: str) -> DataFrame:
     """Deal stretches into buckets and sort each; settled ones only pass through and are spread evenly."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bucket = F.when(F.col("state") == _OPEN, F.col("bucket")).otherwise(F.xxhash64("doc_id", "start"))
+    bucket = F.when(F.col("state") == _OPEN, F.col("bucket")).otherwise(F.xxhash64("doc_id", "place"))
     return stored(rows.repartition(partitions, bucket).mapInArrow(_sort_buckets, _STRETCH), name)
 
 
 def _spans_by_text(found: DataFrame) -> DataFrame:
     """One row per text with its stretches, each an interval of string starts; bounded by the text's length."""
-    return found.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    start = F.shiftright("place", _COUNT_BITS)
+    stop = start + F.col("place").bitwiseAND((1 << _COUNT_BITS) - 1)
+    return found.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct(start.alias("start"), stop.alias("stop"))).alias("spans"))
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """Intervals of string starts, per ``doc_id`` and ``text_key``, whose strings start in a document with a smaller id."""
+    """Places, per ``doc_id`` and ``text_key``, whose strings start in a document with a smaller id."""
     texts = docs.where("doc_id is not null").select("doc_id", "text_key", "text")
     schema = _STRETCH + ", bucket bigint, rank bigint"
     ranked = _settle(texts.mapInArrow(_rank_suffixes, schema), "suffix-ranks")
