@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vecrec.llm import bpe, decontaminate, jaccard, quality, substrings
 from vecrec.llm.queries import vocabulary_path
-from vecrec.llm.storage import stored
+from vecrec.llm.storage import stored, tidied
 from vecrec.sources.tables import read_table
 
 
@@ -33,11 +33,11 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut strings that earlier documents contain; a letter cut in half goes whole, and ``n_chars`` follows the text."""
-    cut = substrings.remove_repeats(docs, carry=docs.columns)
-    was_cut = F.col("n_removed") > 0  # other texts stay as they were, nulls included
+    others = [c for c in docs.columns if c != "text"]
+    cut = substrings.remove_repeats(docs.withColumn("_no_text", F.col("text").isNull()), carry=[*others, "_no_text"])
     changed = {
-        "text": F.when(was_cut, F.col("kept")).otherwise(F.col("document.text")),
-        "n_chars": F.when(was_cut, F.length("kept")).otherwise(F.col("document.n_chars")),
+        "text": F.when(~F.col("document._no_text"), F.col("kept")),
+        "n_chars": F.when(F.col("n_removed") > 0, F.length("kept")).otherwise(F.col("document.n_chars")),
     }
     return cut.select(*(changed.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns))
 
@@ -61,8 +61,9 @@ STAGES = [
 ]
 
 
+@tidied
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the folder's documents, each stored before the next."""
+    """All stages over the folder's documents, each stored before the next and removed at the end."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES[:-1]:
         docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
