@@ -17,8 +17,11 @@ from vecrec.sources.tables import read_table
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents whose id is not among the rejected ones."""
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Documents whose id is not among the rejected ones.
+
+    The ids are stored first, so that Spark knows their size: while it is small they are broadcast and no text is shuffled.
+    """
+    return docs.join(stored(rejected.select("doc_id").distinct(), "rejected"), "doc_id", "left_anti").select(docs.columns)
 
 
 def pass_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
