@@ -1,12 +1,17 @@
-"""Training: exact gradients, one shard equals the sequential loop, a planted signal is learned."""
+"""Training: exact gradients, rounds equal a plain loop, a planted signal is learned."""
+
+import copy
+import os
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
+from conftest import data_root
 from vecrec.functions import training as tm
 from vecrec.operators import metrics
 from vecrec.operators import training as ops
+from vecrec.plans import training as jobs
+from vecrec.sources.tables import read_table
 
 
 def test_gradients_match_finite_differences():
@@ -61,25 +66,45 @@ def planted(spark, seed=7, users=300, per_cat=20, cats=10, events=12, width=16):
     return train, users_df, items, inter
 
 
-def test_one_shard_equals_sequential_loop(spark):
+@pytest.mark.parametrize("shards, rounds", [(1, 1), (1, 3), (2, 3)])
+def test_rounds_equal_a_plain_loop_over_all_batches(spark, shards, rounds):
     train, _, _, _ = planted(spark, users=40, events=6)
-    cfg = ops.FitConfig(hidden=(8, 6), embedding_width=4, batch_size=16, dropout=0.0)
+    cfg = ops.FitConfig(hidden=(8, 6), embedding_width=4, batch_size=16, dropout=0.0, shards=shards, rounds=rounds)
     params = tm.init_params({"user": [10, 8, 6, 4], "item": [26, 8, 6, 4]}, 0.07, seed=3)
-    out = ops.train_shards(train, params, {"m": {}, "v": {}, "step": 0}, 1, 1e-3, 1, cfg)
-    shapes = {k: v.shape for k, v in params.items()}
-    got, _, stats = ops.average_shards(out, shapes)
-    pdf = train.select(
-        F.xxhash64(F.lit(cfg.seed), F.lit(1), "pinner_id", "pin_id").alias("key"), "pinner_id", "pin_id", "weight", "user_features", "item_features"
-    ).toPandas().sort_values(["key", "pinner_id", "pin_id"])
-    xu, xv = np.stack(pdf.user_features.values), np.stack(pdf.item_features.values)
-    w = pdf.weight.values.astype(float)
-    seq = {k: v.copy() for k, v in params.items()}
-    state = {}
-    batches = [(xu[i : i + 16], xv[i : i + 16], w[i : i + 16]) for i in range(0, len(w), 16)]
-    losses, _ = tm.run_batches(seq, state, batches, 1e-3, cfg.weight_decay, 0.0, None)
-    for k in seq:
-        assert np.allclose(got[k], seq[k], atol=1e-10), k
-    assert stats["train_loss"] == pytest.approx(np.mean(losses))
+    numbered, rows = ops.number_pairs(train, cfg.seed), train.count()
+    got, _, stats = ops.train_epoch(numbered, rows, params, {"m": {}, "v": {}, "step": 0}, 1, 1e-3, cfg)
+    pdf = numbered.withColumn("place", ops.place_in_epoch(rows, cfg.seed, 1)).toPandas().sort_values("place")
+    assert list(pdf.place) == list(range(rows))
+    xu, xv, w = np.stack(pdf.user_features.values), np.stack(pdf.item_features.values), pdf.weight.values.astype(float)
+    batches = [(xu[i : i + 16], xv[i : i + 16], w[i : i + 16]) for i in range(0, rows, 16)]
+    steps = -(-len(batches) // shards)
+    want, state, losses = {k: v.copy() for k, v in params.items()}, {"m": {}, "v": {}}, []
+    for turn in range(rounds):
+        copies = []
+        for shard in range(shards):
+            p, s = copy.deepcopy((want, state))
+            mine = [b for k, b in enumerate(batches) if k % shards == shard and k // shards * rounds // steps == turn]
+            losses += tm.run_batches(p, s, mine, 1e-3 * shards, cfg.weight_decay, 0.0, None)[0]
+            copies.append((p, s, sum(len(b[2]) for b in mine)))
+        seen = sum(n for *_, n in copies)
+        want = {k: sum(p[k] * n for p, _, n in copies) / seen for k in want}
+        state = {"step": copies[0][1]["step"], **{m: {k: sum(s[m][k] * n for _, s, n in copies) / seen for k in want} for m in "mv"}}
+    for k in want:
+        assert np.allclose(got[k], want[k], atol=1e-10), k
+    assert stats["train_loss"] == pytest.approx(np.mean(losses)) and stats["rows"] == rows
+
+
+def test_training_learns_held_out_pins_with_any_number_of_shards(spark):
+    base = os.path.join(data_root(), "sf0.01")
+    least = 5 * 20 / read_table(spark, base, "pins").count()
+    found = {(r.shards, r.rounds): r for r in jobs.compare_averaging(spark, base).collect()}
+    assert found[1, 1].test_recall_at_20 >= least and found[4, 8].test_recall_at_20 >= least
+    kept = {(r.metric, r.k): r.value for r in jobs.evaluate_trained(spark, base).collect()}
+    assert kept["recall", 20] >= least
+    history = jobs.train_two_tower(spark, base).collect()
+    summary = jobs.history_summary(spark, base).first()
+    assert summary.epochs == len(history) and summary.min_loss == min(r.train_loss for r in history)
+    assert summary.best_epoch == next(r.epoch for r in history if r.is_best)
 
 
 @pytest.mark.parametrize("shards", [1, 4])

@@ -36,8 +36,8 @@ class _TwoTowerParams(Params):
     temperature = Param(Params._dummy(), "temperature", "initial softmax temperature", TypeConverters.toFloat)
     hidden = Param(Params._dummy(), "hidden", "hidden layer widths of each tower", TypeConverters.toListInt)
     embeddingWidth = Param(Params._dummy(), "embeddingWidth", "output width of each tower", TypeConverters.toInt)
-    shards = Param(Params._dummy(), "shards", "least number of data-parallel shards", TypeConverters.toInt)
-    maxRowsPerShard = Param(Params._dummy(), "maxRowsPerShard", "most pairs one shard task holds", TypeConverters.toInt)
+    shards = Param(Params._dummy(), "shards", "number of data-parallel shards", TypeConverters.toInt)
+    rounds = Param(Params._dummy(), "rounds", "times per epoch that the shards average their weights", TypeConverters.toInt)
     seed = Param(Params._dummy(), "seed", "seed of initialisation, shuffling and dropout", TypeConverters.toInt)
     runDir = Param(Params._dummy(), "runDir", "folder for checkpoint, progress and history", TypeConverters.toString)
     runId = Param(Params._dummy(), "runId", "name of the run in its history", TypeConverters.toString)
@@ -56,7 +56,7 @@ class _TwoTowerParams(Params):
             hidden=list(_DEFAULTS.hidden),
             embeddingWidth=_DEFAULTS.embedding_width,
             shards=_DEFAULTS.shards,
-            maxRowsPerShard=_DEFAULTS.max_rows_per_shard,
+            rounds=_DEFAULTS.rounds,
             seed=_DEFAULTS.seed,
             runId="run",
         )
@@ -76,7 +76,7 @@ class _TwoTowerParams(Params):
             hidden=tuple(g(self.hidden)),
             embedding_width=g(self.embeddingWidth),
             shards=g(self.shards),
-            max_rows_per_shard=g(self.maxRowsPerShard),
+            rounds=g(self.rounds),
             seed=g(self.seed),
         )
 
