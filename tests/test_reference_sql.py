@@ -18,6 +18,8 @@ CASES = {
     "event_validation_report": (cleaning.event_validation_report, reference_sql.EVENT_VALIDATION_REPORT_SQL),
     "exact_topk": (retrieval.exact_topk, reference_sql.EXACT_TOPK_SQL),
     "stand_in_retrieval_eval": (retrieval.stand_in_retrieval_eval, reference_sql.STAND_IN_RETRIEVAL_EVAL_SQL),
+    "point_in_time_features": (features.point_in_time_features, reference_sql.POINT_IN_TIME_FEATURES_SQL),
+    "mine_search_negatives": (retrieval.mine_search_negatives, reference_sql.MINE_SEARCH_NEGATIVES_SQL),
     "recall_at_k": (retrieval.recall_at_k, reference_sql.RECALL_AT_K_SQL),
     "ndcg_at_k": (retrieval.ndcg_at_k, reference_sql.NDCG_AT_K_SQL),
     "mrr": (retrieval.mrr, reference_sql.MRR_SQL),

@@ -8,7 +8,7 @@ go through the blocked kernels in ``vecrec.operators.search``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Smallest norm a vector is divided by; a zero vector stays zero.
@@ -74,3 +74,9 @@ def zeros(n: int) -> Column:
 
 def to_float(a) -> Column:
     return F.transform(_c(a), lambda x: x.cast("float"))
+
+
+def full_vectors(embeddings: DataFrame, vec: str = "embedding", width: int = 64) -> DataFrame:
+    """The rows whose vector has ``width`` values, none of them null or non-finite."""
+    finite = F.forall(vec, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return embeddings.where((F.size(vec) == width) & finite)

@@ -20,11 +20,11 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vecrec.functions.kernels import list_matrix, score_block
+from vecrec.functions.kernels import list_matrix, score_block, topk_per_row
 from vecrec.functions.vectors import is_zero, normalize
 from vecrec.operators.joins import cogroup_in_arrow
 
@@ -107,6 +107,12 @@ def _blocks(n: int, rows: int) -> int:
     return max(1, math.ceil(n / rows))
 
 
+def _pair_blocks(queries: int, items: int, query_block_rows: int, item_block_rows: int, tasks: int) -> tuple[int, int]:
+    """Query and item blocks: bounded in rows, and enough of them to occupy ``tasks``."""
+    nb = _blocks(items, item_block_rows)
+    return max(_blocks(queries, query_block_rows), min(math.ceil(tasks / nb), _blocks(queries, 64))), nb
+
+
 def block_scores(
     queries: DataFrame,
     items: DataFrame,
@@ -124,13 +130,15 @@ def block_scores(
     item_block_rows: int = ITEM_BLOCK_ROWS,
     min_tasks: int | None = None,
     sizes: tuple[int, int] | None = None,
+    item_counts: dict[int, int] | None = None,
 ):
     """Best ``k`` items per query within every block pair (and group).
 
     Returns ``(frame, merged)``: the kernel's rows ``(_q, _g, _i, score, rank,
     mass)`` and whether each query met a single item block, in which case the
     in-block ranks are already final.  ``sizes`` gives known (query, item)
-    row counts of an ungrouped search and skips counting them.  Queries and items must carry equal
+    row counts of an ungrouped search, ``item_counts`` the items of each group
+    of a grouped one, and skips counting them.  Queries and items must carry equal
     widths; rows with a null vector must be filtered out by the caller.
     """
     spark = queries.sparkSession
@@ -143,8 +151,7 @@ def block_scores(
         nq_rows, ni_rows = sizes if sizes is not None else (q.count(), i.count())
         if nq_rows == 0 or ni_rows == 0:
             return spark.createDataFrame([], _KERNEL_SCHEMA), True
-        nb = _blocks(ni_rows, item_block_rows)
-        nq = max(_blocks(nq_rows, query_block_rows), min(math.ceil(tasks / nb), _blocks(nq_rows, 64)))
+        nq, nb = _pair_blocks(nq_rows, ni_rows, query_block_rows, item_block_rows, tasks)
         qr = q.withColumn("_qb", F.pmod(F.xxhash64("_q"), F.lit(nq))).withColumn(
             "_ib", F.explode(F.sequence(F.lit(0), F.lit(nb - 1)))
         )
@@ -156,7 +163,7 @@ def block_scores(
         # One small row per group: the block counts of that group.  Its size is
         # bounded by the number of groups (cells), so it is broadcast.
         cq = {r["_g"]: r["count"] for r in q.groupBy("_g").count().collect()}
-        ci = {r["_g"]: r["count"] for r in i.groupBy("_g").count().collect()}
+        ci = item_counts if item_counts is not None else {r["_g"]: r["count"] for r in i.groupBy("_g").count().collect()}
         plan_rows = []
         for g, n in cq.items():
             if g in ci:
@@ -214,6 +221,65 @@ def exact_topk(
     )
 
 
+def _places(ids: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted id stands among ascending ids; -1 if it isn't there."""
+    at = np.minimum(np.searchsorted(ids, wanted), len(ids) - 1)
+    return np.where(ids[at] == wanted, at, -1)
+
+
+def _kernel_excluding(k: int, max_cells: int = 1 << 22):
+    def run(left: pa.Table, right: pa.Table) -> pa.Table:
+        queries, known = (left.filter(m) for m in (left.column("_x").is_null(), left.column("_x").is_valid()))
+        if queries.num_rows == 0 or right.num_rows == 0:
+            return _empty()
+        queries, right = queries.sort_by("_q"), right.sort_by("_i")
+        qids, iids = queries.column("_q").to_numpy(), right.column("_i").to_numpy()
+        q, p = list_matrix(queries.column("_v")), list_matrix(right.column("_v"))
+        row, col = _places(qids, known.column("_q").to_numpy()), _places(iids, known.column("_x").to_numpy())
+        row, col = row[(row >= 0) & (col >= 0)], col[(row >= 0) & (col >= 0)]
+        out = []
+        step = max(1, max_cells // len(iids))
+        for lo in range(0, len(qids), step):
+            allowed = np.ones((len(qids[lo : lo + step]), len(iids)), dtype=bool)
+            here = (row >= lo) & (row < lo + step)
+            allowed[row[here] - lo, col[here]] = False
+            r, c, s, rk = topk_per_row(q[lo : lo + step] @ p.T, k, allowed)
+            none = np.zeros(len(r), dtype=np.int64)
+            columns = [qids[r + lo], none, iids[c], s, rk.astype(np.int32), none.astype(np.float64)]
+            out.append(pa.table(columns, names=_empty().column_names))
+        return pa.concat_tables(out)
+
+    return run
+
+
+def topk_excluding(
+    queries: DataFrame, items: DataFrame, known: DataFrame, k: int = 20, *, qid: str, iid: str, vec: str = "embedding",
+    query_block_rows: int = QUERY_BLOCK_ROWS, item_block_rows: int = ITEM_BLOCK_ROWS,
+) -> DataFrame:
+    """For every query vector, the ``k`` best items among those it isn't paired with in ``known`` ``(qid, iid)``.
+
+    Known pairs travel to the one pair of blocks that would score them, and
+    leave before the best are taken, so a query with thousands of them still
+    gets ``k`` items and no list of them is gathered.  Ids are unique on both sides.
+    """
+    tasks = 4 * queries.sparkSession.sparkContext.defaultParallelism
+    nq, nb = _pair_blocks(queries.count(), items.count(), query_block_rows, item_block_rows, tasks)
+
+    def block(ident: str, n: int, name: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(ident).cast("bigint")), F.lit(n)).alias(name)
+
+    def every(n: int, name: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n - 1).cast("bigint"))).alias(name)
+
+    asked = queries.select(F.col(qid).cast("bigint").alias("_q"), block(qid, nq, "_qb"), every(nb, "_ib"), F.col(vec).alias("_v"), F.lit(None).cast("bigint").alias("_x"))
+    barred = known.select(
+        F.col(qid).cast("bigint").alias("_q"), block(qid, nq, "_qb"), block(iid, nb, "_ib"), F.lit(None).cast(queries.schema[vec].dataType).alias("_v"), F.col(iid).cast("bigint").alias("_x")
+    )
+    offered = items.select(F.col(iid).cast("bigint").alias("_i"), block(iid, nb, "_ib"), every(nq, "_qb"), F.col(vec).alias("_v"))
+    scored = cogroup_in_arrow(asked.unionByName(barred), offered, ["_qb", "_ib"], _kernel_excluding(k), _KERNEL_SCHEMA)
+    return merge_topk(scored, k, ["_q"]).select(F.col("_q").alias(qid), F.col("rank").cast("int").alias("rank"), F.col("_i").alias(iid), "score")
+
+
 # ---------------------------------------------------------------- inverted file
 
 
@@ -279,7 +345,7 @@ def assign_cells(embeddings: DataFrame, centroids: DataFrame, iid: str = "pin_id
 
 
 def probe_cells(queries: DataFrame, centroids: DataFrame, nprobe: int, qid: str, vec: str = "embedding") -> DataFrame:
-    """The ``nprobe`` best cells of every query: ``(qid, cell_id, probe_rank)``."""
+    """The ``nprobe`` best cells of every query: ``(qid, cell_id, probe_rank)`` and the query's vector."""
     ids, mat = _centroid_matrix(centroids)
     bc = queries.sparkSession.sparkContext.broadcast((ids, mat))
     src = queries.filter(F.col(vec).isNotNull()).select(qid, vec)
@@ -299,8 +365,9 @@ def probe_cells(queries: DataFrame, centroids: DataFrame, nprobe: int, qid: str,
                     pa.array(np.repeat(qv, n), pa.int64()),
                     pa.array(cids[order].reshape(-1), pa.int64()),
                     pa.array(np.tile(np.arange(1, n + 1, dtype=np.int32), len(qv)), pa.int32()),
+                    b.column(vec).take(pa.array(np.repeat(np.arange(len(qv)), n))),
                 ],
-                names=[qid, "cell_id", "probe_rank"],
+                names=[qid, "cell_id", "probe_rank", vec],
             )
 
     schema = T.StructType(
@@ -308,6 +375,7 @@ def probe_cells(queries: DataFrame, centroids: DataFrame, nprobe: int, qid: str,
             T.StructField(qid, T.LongType()),
             T.StructField("cell_id", T.LongType()),
             T.StructField("probe_rank", T.IntegerType()),
+            T.StructField(vec, src.schema[vec].dataType),
         ]
     )
     return src.mapInArrow(run, schema)
@@ -327,8 +395,7 @@ def ivf_candidates(
 ) -> DataFrame:
     """Best ``k`` items per (query, probed cell): ``(_q, _g, _i, score, probe_rank)``."""
     probes = probe_cells(queries, centroids, nprobe, qid, vec)
-    q = probes.join(queries.select(qid, vec), qid)
-    scored, _ = block_scores(q, postings, k, qid=qid, iid=iid, qvec=vec, ivec=vec, group="cell_id", **opts)
+    scored, _ = block_scores(probes, postings, k, qid=qid, iid=iid, qvec=vec, ivec=vec, group="cell_id", **opts)
     return scored.join(
         probes.select(F.col(qid).alias("_q"), F.col("cell_id").alias("_g"), "probe_rank"), ["_q", "_g"]
     )
@@ -346,8 +413,12 @@ def ivf_search(
     vec: str = "embedding",
     **opts,
 ) -> DataFrame:
-    """Top ``k`` items per query among the items of its ``nprobe`` best cells."""
-    cand = ivf_candidates(queries, postings, centroids, nprobe, k, qid=qid, iid=iid, vec=vec, **opts)
-    return merge_topk(cand, k, ["_q"]).select(
+    """Top ``k`` items per query among the items of its ``nprobe`` best cells.
+
+    With ``item_counts``, the cell sizes of a stored index, the postings are read once.
+    """
+    probes = probe_cells(queries, centroids, nprobe, qid, vec)
+    scored, _ = block_scores(probes, postings, k, qid=qid, iid=iid, qvec=vec, ivec=vec, group="cell_id", **opts)
+    return merge_topk(scored, k, ["_q"]).select(
         F.col("_q").alias(qid), F.col("rank").cast("int").alias("rank"), F.col("_i").alias(iid), "score"
     )

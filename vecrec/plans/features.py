@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vecrec.operators import features as ops
+from vecrec.operators import history
 from vecrec.operators.joins import hot_keys, lookup_join
 from vecrec.plans.cleaning import interactions
 from vecrec.session import output_dir
@@ -176,6 +177,11 @@ def training_pairs(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def point_in_time_features(spark: SparkSession, base: str) -> DataFrame:
+    """Every clean interaction with the engagement its pinner and its pin had before it, so that no later event leaks in."""
+    return history.point_in_time_features(interactions(spark, base))
+
+
 def load_catalogue_vectors(spark: SparkSession, base: str) -> DataFrame:
     """Pinners and pins with their wide columns gathered into vocabulary-ordered vectors."""
     vocab = vocabulary(spark, base)

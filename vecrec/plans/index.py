@@ -10,15 +10,17 @@ i.e. inner-product clustering.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from vecrec.functions.vectors import is_zero
-from vecrec.operators import metrics
+from vecrec.functions.vectors import full_vectors, is_zero, with_normalized
+from vecrec.operators import compression, metrics
 from vecrec.operators.joins import lookup_join
 from vecrec.operators.search import (
     assign_cells,
     category_centroids,
+    exact_topk as _exact_topk,
     ivf_candidates,
     ivf_search as _ivf_search,
     merge_topk,
@@ -35,6 +37,12 @@ NPROBE = 5
 OVERLAP_NPROBES = (1, 2, 5, 10)
 LEARNED_NLIST = 100
 LEARNED_NPROBE = 10
+# Related pins: least number of cells and, for more pins, pins of a cell on average.
+RELATED_NLIST = 64
+CELL_ROWS = 4096
+# Vectors whose true neighbours are looked up to choose how many cells to probe, and the share of neighbours to find.
+PROBE_QUERIES = 500
+PROBE_SHARE = 0.98
 
 
 def _category_cells(spark: SparkSession, base: str, embeddings: DataFrame) -> DataFrame:
@@ -77,21 +85,28 @@ def ivf_cell_sizes(spark: SparkSession, base: str) -> DataFrame:
     return sized.select("cell_id", "pins", (F.col("pins") / F.lit(total)).alias("share"))
 
 
+def _category_index(spark: SparkSession, base: str) -> dict:
+    """The stored index over category cells, built when missing."""
+    path = output_dir(spark, "ivf_index", *(table_path(base, n) for n in ("pin_embeddings", "pins", "categories")))
+    if not stores.exists(f"{path}/meta.json"):
+        pins = _pins(spark, base)
+        centroids = _category_cells(spark, base, pins)
+        stores.write_index(centroids, assign_cells(pins, centroids), path)
+    return stores.read_index(spark, path, nprobe=NPROBE)
+
+
+def _search_index(index: dict, queries: DataFrame, k: int, qid: str) -> DataFrame:
+    return _ivf_search(queries, index["postings"], index["centroids"], index["nprobe"], k, qid=qid, item_counts=index["sizes"])
+
+
 def ivf_search(spark: SparkSession, base: str) -> DataFrame:
     """Top 20 pins per pinner embedding from the 5 best category cells."""
-    pins = _pins(spark, base)
-    centroids = _category_cells(spark, base, pins)
-    postings = assign_cells(pins, centroids)
-    return _ivf_search(_pinners(spark, base), postings, centroids, NPROBE, TOP_K, qid="pinner_id")
+    return _search_index(_category_index(spark, base), _pinners(spark, base), TOP_K, "pinner_id")
 
 
 def index_store(spark: SparkSession, base: str) -> DataFrame:
     """Write centroids and cell-partitioned postings, reload them, and join each posting to its centroid."""
-    pins = _pins(spark, base)
-    centroids = _category_cells(spark, base, pins)
-    path = output_dir(spark, "ivf_index", fresh=True)
-    stores.write_index(centroids, assign_cells(pins, centroids), path)
-    index = stores.read_index(spark, path, nprobe=NPROBE)
+    index = _category_index(spark, base)
     return index["postings"].join(F.broadcast(index["centroids"]), "cell_id").select(
         "cell_id", "pin_id", "embedding", "centroid"
     )
@@ -146,6 +161,18 @@ def ivf_exact_overlap(spark: SparkSession, base: str) -> DataFrame:
     return overlap_by_nprobe(_pinners(spark, base), postings, centroids, OVERLAP_NPROBES, TOP_K, "pinner_id")
 
 
+def compress_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Pin embeddings as 32-byte codes, with the vectors read back from the stored codes and codebooks."""
+    path = output_dir(spark, "compressed", table_path(base, "pin_embeddings"))
+    if not stores.exists(f"{path}/codes"):
+        vectors = full_vectors(_pins(spark, base))
+        compression.learn_codebooks(vectors, "pin_id").write.mode("overwrite").parquet(f"{path}/codebooks")
+        books = spark.read.schema(compression.BOOKS_SCHEMA).parquet(f"{path}/codebooks")
+        compression.encode(vectors, books, "pin_id").write.mode("overwrite").parquet(f"{path}/codes")
+    books = spark.read.schema(compression.BOOKS_SCHEMA).parquet(f"{path}/codebooks")
+    return compression.decode(spark.read.schema("pin_id bigint, code binary").parquet(f"{path}/codes"), books, "pin_id")
+
+
 # ------------------------------------------------------- encoded catalogue
 
 
@@ -215,7 +242,7 @@ def _learned_path(spark: SparkSession, base: str) -> str:
 def build_learned_index(spark: SparkSession, base: str, nlist: int = LEARNED_NLIST) -> dict:
     """Learn centroids over the pin embeddings, file every pin, and store the index."""
     path = _learned_path(spark, base)
-    if not stores.exists(f"{path}/postings"):
+    if not stores.exists(f"{path}/meta.json"):
         pins = _pins(spark, base)
         centroids = train_centroids(pins, nlist)
         centroids.write.mode("overwrite").parquet(f"{path}/centroids_src")
@@ -239,10 +266,7 @@ def build_ivf_index(spark: SparkSession, base: str) -> DataFrame:
 
 def ivf_search_learned(spark: SparkSession, base: str) -> DataFrame:
     """Top 20 pins per pinner through the learned index at nlist 100, nprobe 10."""
-    index = build_learned_index(spark, base)
-    return _ivf_search(
-        _pinners(spark, base), index["postings"], index["centroids"], index["nprobe"], TOP_K, qid="pinner_id"
-    )
+    return _search_index(build_learned_index(spark, base), _pinners(spark, base), TOP_K, "pinner_id")
 
 
 def learned_ivf_overlap(spark: SparkSession, base: str) -> DataFrame:
@@ -252,3 +276,53 @@ def learned_ivf_overlap(spark: SparkSession, base: str) -> DataFrame:
         _pinners(spark, base), index["postings"], index["centroids"], (1, 2, 5, 10, 20), TOP_K, "pinner_id"
     )
 
+
+def enough_probes(vectors: DataFrame, index: dict, k: int) -> int:
+    """The fewest cells that hold ``PROBE_SHARE`` of the true neighbours of a drawn set of vectors."""
+    drawn = vectors.orderBy(F.xxhash64("pin_id"), "pin_id").limit(PROBE_QUERIES).select(F.col("pin_id").alias("query_id"), "embedding")
+    true = _exact_topk(drawn, vectors, k + 1, qid="query_id", iid="pin_id").where("query_id <> pin_id")
+    probes = probe_cells(drawn, index["centroids"], index["nlist"], "query_id").drop("embedding")
+    placed = true.join(index["postings"].select("pin_id", "cell_id"), "pin_id").join(probes, ["query_id", "cell_id"])
+    counts = placed.groupBy("probe_rank").count().orderBy("probe_rank").collect()
+    found, total = 0, sum(r["count"] for r in counts)
+    for r in counts:
+        found += r["count"]
+        if found >= PROBE_SHARE * total:
+            return r.probe_rank
+    return index["nlist"]
+
+
+def neighbour_lists(vectors: DataFrame, index: dict, k: int) -> DataFrame:
+    """``(pin_id, rank, related_pin_id, score)``: for every vector the ``k`` best others found in its nearest cells.
+
+    Where those cells hold too few, the vector is compared with all others.
+    """
+    queries = vectors.select(F.col("pin_id").alias("query_id"), "embedding")
+
+    def ranked(found: DataFrame) -> DataFrame:
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "pin_id")
+        return found.where("query_id <> pin_id").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+    found = materialize(ranked(_search_index(index, queries, k + 1, "query_id")))
+    full = found.where(F.col("rank") == min(k, index["filed"] - 1)).select("query_id")
+    short = materialize(queries.join(full, "query_id", "left_anti"))
+    exact = ranked(_exact_topk(short, vectors, k + 1, qid="query_id", iid="pin_id"))
+    lists = found.join(full, "query_id", "left_semi").unionByName(exact)
+    return lists.select(F.col("query_id").alias("pin_id"), F.col("rank").cast("int"), F.col("pin_id").alias("related_pin_id"), "score")
+
+
+def related_pins(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 most similar other pins of every catalogue pin, stored in order of pins for lookup."""
+    path = output_dir(spark, "related_pins", *(table_path(base, n) for n in ("pin_embeddings", "pins")))
+    if not stores.exists(f"{path}/lists"):
+        catalogue = full_vectors(_pins(spark, base)).join(read_table(spark, base, "pins").select("pin_id"), "pin_id", "left_semi")
+        units = with_normalized(catalogue.where(~is_zero("embedding")), "embedding")
+        stores.write_embeddings(units, f"{path}/units", "pin_id")
+        vectors = stores.read_embeddings(spark, f"{path}/units", "pin_id", T.DoubleType())
+        centroids = train_centroids(vectors, max(RELATED_NLIST, vectors.count() // CELL_ROWS))
+        stores.write_index(centroids, assign_cells(vectors, centroids), f"{path}/index")
+        index = stores.read_index(spark, f"{path}/index", value=T.DoubleType())
+        index["nprobe"] = enough_probes(vectors, index, TOP_K)
+        lists = neighbour_lists(vectors, index, TOP_K)
+        lists.repartitionByRange("pin_id").sortWithinPartitions("pin_id", "rank").write.mode("overwrite").parquet(f"{path}/lists")
+    return spark.read.parquet(f"{path}/lists")

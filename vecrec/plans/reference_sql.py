@@ -42,6 +42,20 @@ PREPARE_INTERACTIONS_SQL = f"WITH {_PREPARED} SELECT * FROM prepared"
 
 TEMPORAL_SPLIT_SQL = f"WITH {_PREPARED} SELECT pinner_id, pin_id, event_ts, weight, split FROM prepared"
 
+POINT_IN_TIME_FEATURES_SQL = f"""WITH {_PREPARED}
+SELECT pinner_id, pin_id, event_ts, weight, split,
+       count(*) OVER pinner AS user_interactions,
+       count(*) FILTER (WHERE interaction_type = 'save') OVER pinner AS user_saves,
+       count(*) FILTER (WHERE interaction_type = 'click') OVER pinner AS user_clicks,
+       count(*) FILTER (WHERE interaction_type = 'close_up') OVER pinner AS user_closeups,
+       coalesce(avg(weight) OVER pinner, 0) AS user_avg_weight,
+       count(*) OVER pin AS pin_interactions,
+       coalesce(avg(weight) OVER pin, 0) AS pin_avg_weight
+FROM prepared
+WINDOW pinner AS (PARTITION BY pinner_id ORDER BY event_ts RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+       pin AS (PARTITION BY pin_id ORDER BY event_ts RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""
+
 UNION_SPLITS_SQL = (
     f"WITH {_PREPARED} SELECT pinner_id, pin_id, interaction_type, event_ts, weight, split FROM prepared"
 )
@@ -81,6 +95,19 @@ exact AS (
 
 EXACT_TOPK_SQL = f"WITH {_EXACT_TOPK} SELECT * FROM exact"
 
+# Best pins of every trained pinner without those they have a clean interaction with.
+_USABLE = "embedding IS NOT NULL AND len(embedding) = 64 AND list_bool_and(list_transform(embedding, lambda x: x IS NOT NULL AND isfinite(x)))"
+MINE_SEARCH_NEGATIVES_SQL = f"""WITH {_PREPARED}
+SELECT pinner_id, CAST(neg_rank AS INTEGER) AS neg_rank, pin_id, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY pinner_id ORDER BY round(score, 12) DESC, pin_id) AS neg_rank FROM (
+    SELECT u.pinner_id, i.pin_id, list_dot_product(CAST(u.embedding AS DOUBLE[]), CAST(i.embedding AS DOUBLE[])) AS score
+    FROM pinner_embeddings u, pin_embeddings i
+    WHERE {_USABLE.replace("embedding", "u.embedding")} AND {_USABLE.replace("embedding", "i.embedding")}
+      AND u.pinner_id IN (SELECT pinner_id FROM prepared WHERE split = 'train') AND i.pin_id IN (SELECT pin_id FROM pins)
+      AND (u.pinner_id, i.pin_id) NOT IN (SELECT (pinner_id, pin_id) FROM prepared)))
+WHERE neg_rank <= 20
+"""
+
 _METRICS_FROM = """
 hits AS (
   SELECT t.pinner_id, t.pin_id, r.rank AS hit_rank

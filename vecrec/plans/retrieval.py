@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vecrec.functions.vectors import full_vectors
 from vecrec.operators import metrics
 from vecrec.operators.search import exact_topk as _exact_topk
-from vecrec.plans.cleaning import test_rows
-from vecrec.sources.tables import read_embeddings
+from vecrec.operators.search import topk_excluding
+from vecrec.plans.cleaning import interactions, test_rows
+from vecrec.sources.tables import read_embeddings, read_table
 
 TOP_K = 20
 
@@ -22,6 +24,16 @@ def exact_topk(spark: SparkSession, base: str) -> DataFrame:
     return _exact_topk(users, items, TOP_K, qid="pinner_id", iid="pin_id")
 
 
+def mine_search_negatives(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 best-scoring pins of every trained pinner among those they never engaged with, as hard negatives."""
+    known = interactions(spark, base).select("pinner_id", "pin_id", "split")
+    users, items = map(full_vectors, _stores(spark, base))
+    trained = users.join(known.where("split = 'train'").select("pinner_id").distinct(), "pinner_id", "left_semi")
+    catalogue = items.join(read_table(spark, base, "pins").select("pin_id"), "pin_id", "left_semi")
+    found = topk_excluding(trained, catalogue, known.drop("split"), TOP_K, qid="pinner_id", iid="pin_id")
+    return found.withColumnRenamed("rank", "neg_rank")
+
+
 def _test_results(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     """Test truth and the top 20 of the pinners that have a test row.
 

@@ -100,7 +100,8 @@ POSTING_SCHEMA = T.StructType(
 def write_index(centroids: DataFrame, postings: DataFrame, path: str) -> dict:
     """Write the inverted file: a centroid table and postings partitioned by cell.
 
-    Records ``nlist`` and the number of filed vectors beside the tables.
+    Records ``nlist`` and the number of vectors filed in each cell beside the
+    tables, so that a search needn't count them.
     """
     centroids.select("cell_id", "centroid").write.mode("overwrite").parquet(f"{path}/centroids")
     # Rows of a cell go to one task, or to several where the cell is large, so files per cell don't grow with the tasks.
@@ -110,7 +111,7 @@ def write_index(centroids: DataFrame, postings: DataFrame, path: str) -> dict:
     spark = centroids.sparkSession
     meta = {
         "nlist": read_centroids(spark, path).count(),
-        "filed": read_postings(spark, path).count(),
+        "sizes": {str(r["cell_id"]): r["count"] for r in spark.read.parquet(f"{path}/postings").groupBy("cell_id").count().collect()},
     }
     write_json(f"{path}/meta.json", meta)
     return meta
@@ -120,18 +121,20 @@ def read_centroids(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CENTROID_SCHEMA).parquet(f"{path}/centroids")
 
 
-def read_postings(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(POSTING_SCHEMA).parquet(f"{path}/postings").select("cell_id", "pin_id", "embedding")
+def read_postings(spark: SparkSession, path: str, value: T.DataType = T.FloatType()) -> DataFrame:
+    schema = T.StructType([T.StructField(f.name, T.ArrayType(value) if f.name == "embedding" else f.dataType) for f in POSTING_SCHEMA])
+    return spark.read.schema(schema).parquet(f"{path}/postings").select("cell_id", "pin_id", "embedding")
 
 
-def read_index(spark: SparkSession, path: str, nprobe: int = 10) -> dict:
+def read_index(spark: SparkSession, path: str, nprobe: int = 10, value: T.DataType = T.FloatType()) -> dict:
     """Reload an inverted file; ``nprobe`` is chosen at load time."""
     meta = read_json(f"{path}/meta.json")
     return {
         "centroids": read_centroids(spark, path),
-        "postings": read_postings(spark, path),
+        "postings": read_postings(spark, path, value),
         "nlist": meta["nlist"],
-        "filed": meta["filed"],
+        "filed": sum(meta["sizes"].values()),
+        "sizes": {int(cell): n for cell, n in meta["sizes"].items()},
         "nprobe": min(nprobe, meta["nlist"]),
     }
 
