@@ -8,6 +8,7 @@ from vecrec.operators import interactions as ops
 from vecrec.session import output_dir
 from vecrec.sources import stores
 from vecrec.sources.tables import read_events, table_path
+from vecrec.streaming import activity
 
 
 def event_weights(spark: SparkSession, base: str) -> DataFrame:
@@ -81,6 +82,15 @@ def event_validation_report(spark: SparkSession, base: str) -> DataFrame:
     return ops.event_validation_report(events)
 
 
+def stream_pin_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Daily engagement per pin from the log read as a stream, which goes on where an earlier call stopped."""
+    log = table_path(base, "pin_events")
+    folder = output_dir(spark, "pin_activity", log)
+    # A stream reads folders; as a pattern, the path may also name a single file.
+    activity.count_activity(spark, f"{log}*", folder).awaitTermination()
+    return activity.pin_activity(spark, folder)
+
+
 def test_rows(spark: SparkSession, base: str) -> DataFrame:
     """Held-out truth: the test split, one query per row."""
     return interactions(spark, base, ["test"]).select("pinner_id", "pin_id")
@@ -95,5 +105,6 @@ __all__ = [
     "union_splits",
     "event_validation_report",
     "interactions",
+    "stream_pin_activity",
     "test_rows",
 ]

@@ -101,12 +101,15 @@ def recommend_batch(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(path).select("pinner_id", "rank", "pin_id", "score", "category")
 
 
-def lookup_recommendations(spark: SparkSession, base: str, pinner_id: int) -> DataFrame:
-    """One pinner's stored recommendations, reading only that pinner's bucket."""
-    recommend_batch(spark, base)
-    path = output_dir(spark, "recommendations", *_inputs(base))
-    b = spark.range(1).select(F.pmod(F.xxhash64(F.lit(pinner_id).cast("bigint")), F.lit(RESULT_BUCKETS))).first()[0]
-    return spark.read.parquet(f"{path}/bucket={b}").filter(F.col("pinner_id") == pinner_id)
+def lookup_recommendations(spark: SparkSession, base: str, pinner_id: int | None = None) -> DataFrame:
+    """One pinner's stored recommendations, by default those of the newest pinner, read from that pinner's bucket alone."""
+    stored = recommend_batch(spark, base).columns
+    if pinner_id is None:
+        pinner_id = read_table(spark, base, "pinners").agg(F.max("pinner_id")).first()[0]
+    wanted = F.lit(pinner_id).cast("bigint")
+    bucket = F.pmod(F.xxhash64(wanted), F.lit(RESULT_BUCKETS))
+    table = spark.read.parquet(output_dir(spark, "recommendations", *_inputs(base)))
+    return table.where((F.col("bucket") == bucket) & (F.col("pinner_id") == wanted)).select(stored)
 
 
 def cold_start_recommend(spark: SparkSession, base: str) -> DataFrame:

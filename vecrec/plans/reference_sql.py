@@ -42,6 +42,15 @@ PREPARE_INTERACTIONS_SQL = f"WITH {_PREPARED} SELECT * FROM prepared"
 
 TEMPORAL_SPLIT_SQL = f"WITH {_PREPARED} SELECT pinner_id, pin_id, event_ts, weight, split FROM prepared"
 
+STREAM_PIN_ACTIVITY_SQL = f"""
+SELECT pin_id, CAST(DATE '1970-01-01' + CAST(floor(event_ts / 86400) AS INTEGER) AS DATE) AS day,
+       count(*) FILTER (WHERE interaction_type = 'save') AS saves, count(*) FILTER (WHERE interaction_type = 'close_up') AS closeups,
+       count(*) FILTER (WHERE interaction_type = 'click') AS clicks, count(*) FILTER (WHERE interaction_type = 'hide') AS hides,
+       CAST(sum({_WEIGHT}) AS BIGINT) AS strength
+FROM (SELECT DISTINCT event_id, pin_id, interaction_type, event_ts FROM pin_events)
+WHERE pin_id IS NOT NULL AND {_WEIGHT} IS NOT NULL GROUP BY ALL
+"""
+
 POINT_IN_TIME_FEATURES_SQL = f"""WITH {_PREPARED}
 SELECT pinner_id, pin_id, event_ts, weight, split,
        count(*) OVER pinner AS user_interactions,
