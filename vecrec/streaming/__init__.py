@@ -1,7 +1,7 @@
 """Streaming validation of engagement-log deliveries.
 
-The jobs of this package are batch jobs over whole tables.  The one
-streaming piece watches a folder of log deliveries and, for every
-micro-batch of new files, appends the same outcome counts as the batch
-validation report, so a bad delivery is visible before it is cleaned.
+Most jobs of this package are batch jobs over whole tables.  Two streams follow
+the log: one reports for every micro-batch of new files the same outcome counts as
+the batch validation report, so a bad delivery is visible before it is cleaned;
+the other keeps daily engagement per pin up to date.
 """
