@@ -135,3 +135,24 @@ def test_every_pinner_gets_all_draws_across_partitions(spark, no_coalescing):
     items = spark.createDataFrame([(100 + j, [float(x) for x in rng.random(6)]) for j in range(80)], "pin_id bigint, labels array<double>")
     got = weighted_draws(users, items, draws=30, draws_per_block=50).toPandas()
     assert len(got) == 150 * 30 and got.groupby("pinner_id").size().eq(30).all()
+
+
+def test_pins_are_drawn_by_weight_from_many_blocks(spark, no_coalescing):
+    from vecrec.operators.sampling import choose_blocks, weighted_draws
+
+    rng = np.random.default_rng(3)
+    u = rng.dirichlet(np.ones(4), size=100)
+    v = rng.random((60, 4)) * (rng.random((60, 4)) < 0.5)
+    users = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(u)], "pinner_id bigint, interests array<double>")
+    items = spark.createDataFrame([(j, x.tolist()) for j, x in enumerate(v)], "pin_id bigint, labels array<double>")
+    got = weighted_draws(users, items, draws=400, draws_per_block=500, pins_per_block=7).toPandas()
+    assert got.groupby("pinner_id").size().eq(400).all() and got.pinner_id.nunique() == 100
+    p = u @ v.T
+    p /= p.sum(axis=1, keepdims=True)
+    seen = got.pin_id.value_counts().reindex(range(60), fill_value=0).to_numpy()
+    assert np.all(np.abs(seen - 400 * p.sum(axis=0)) <= 4.5 * np.sqrt(400 * (p * (1 - p)).sum(axis=0)))
+
+    # The ends of the line never lead to a block without mass.
+    mass = np.array([[0.0, 2.0, 0.0, 1.0, 0.0], [1.0, 0.0, 0.0, 0.0, 0.0]])
+    ends = choose_blocks(mass, np.array([0, 0, 1, 1]), np.array([0.0, 1.0, 0.0, 1.0]))
+    assert ends.tolist() == [1, 3, 0, 0]

@@ -239,15 +239,18 @@ def _learned_path(spark: SparkSession, base: str) -> str:
     return output_dir(spark, "ivf_learned", table_path(base, "pin_embeddings"))
 
 
+def write_learned_index(vectors: DataFrame, path: str, nlist: int = LEARNED_NLIST) -> None:
+    """Learn centroids over pin vectors, file every pin, and store the index."""
+    train_centroids(vectors, nlist).write.mode("overwrite").parquet(f"{path}/centroids_src")
+    centroids = vectors.sparkSession.read.parquet(f"{path}/centroids_src")
+    stores.write_index(centroids, assign_cells(vectors, centroids), path)
+
+
 def build_learned_index(spark: SparkSession, base: str, nlist: int = LEARNED_NLIST) -> dict:
-    """Learn centroids over the pin embeddings, file every pin, and store the index."""
+    """The stored learned index over the pin embeddings, built when missing."""
     path = _learned_path(spark, base)
     if not stores.exists(f"{path}/meta.json"):
-        pins = _pins(spark, base)
-        centroids = train_centroids(pins, nlist)
-        centroids.write.mode("overwrite").parquet(f"{path}/centroids_src")
-        src = spark.read.parquet(f"{path}/centroids_src")
-        stores.write_index(src, assign_cells(pins, src), path)
+        write_learned_index(_pins(spark, base), path, nlist)
     return stores.read_index(spark, path, nprobe=LEARNED_NPROBE)
 
 
