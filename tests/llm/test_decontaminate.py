@@ -3,6 +3,8 @@
 import random
 import re
 
+import pytest
+
 from made_documents import docs_of
 from vecrec.llm.decontaminate import find_quotations, repetitions
 
@@ -58,6 +60,24 @@ def test_finds_quotations_with_edits(spark, docs_of):
     assert pairs <= truth and len(pairs) >= 0.97 * len(truth) and len(truth) > 100
 
 
+@pytest.mark.parametrize("crowded", ["front", "back"])
+def test_crowded_edits_at_the_limit_are_found(spark, docs_of, crowded):
+    rng = random.Random(5)
+    vocabulary = [f"word{k}" for k in range(3000)]
+    items = {k: rng.choices(vocabulary, k=rng.randint(32, 63)) for k in range(300)}
+    rows = []
+    for k, item in items.items():
+        half, edits = len(item) // 2, len(item) // 5
+        begin = 0 if crowded == "front" else len(item) - half
+        changed = list(item)
+        for at in sorted(rng.sample(range(begin, begin + half), edits), reverse=True):
+            changed[at : at + 1] = rng.choice([["new"], [], ["new", changed[at]]])
+        rows.append((k, " ".join(rng.choices(vocabulary, k=40) + changed + rng.choices(vocabulary, k=40))))
+    benchmark = spark.createDataFrame([(k, " ".join(w)) for k, w in items.items()], "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id) for r in find_quotations(docs_of(rows), benchmark).collect()}
+    assert found <= {(k, k) for k in items} and len(found) >= 0.95 * len(items)
+
+
 def test_short_items_and_empty_tables(spark, docs_of):
     benchmark = spark.createDataFrame([(1, "Exactly these words"), (2, "one")], "item_id bigint, text string")
     rows = [(1, "say exactly these, words now"), (2, "exactly those words"), (3, "one"), (4, "none")]

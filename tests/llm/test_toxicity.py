@@ -4,6 +4,7 @@ All texts are made up for the tests.
 """
 
 import random
+import time
 
 import pytest
 
@@ -31,12 +32,27 @@ def letters(spark):
     return train_letters(spark.createDataFrame(rows, "doc_id bigint, text string"))
 
 
-@pytest.mark.parametrize("disguised", ["1d10t", "i.d.i.o.t", "idiiiiiot", "i d i o t", "id!0t", "i-d-1-o-t"])
+@pytest.mark.parametrize("disguised", ["1d10t", "i.d.i.o.t", "idiiiiiot", "i d i o t", "id!0t", "i-d-1-o-t", "i.d-i o t", "id i\tot"])
 def test_disguises_are_seen_through(letters, disguised):
     assert decode(disguised, letters) == "idiot"
     assert "idiot " in Reader(letters).features(f"the {disguised.upper()}!! house")
 
 
+@pytest.mark.parametrize("apart", [" ", ".", " - "])
+def test_long_spelled_sentences_are_read(letters, apart):
+    sentence = "the market number idiot and the winter garden under the green stone house of people"
+    spelled = apart.join(sentence.replace(" ", ""))
+    assert len(spelled) > 120
+    assert "idiot" in Reader(letters).features(f"Water. {spelled.upper()}!")
+
+
+def test_long_stretches_take_time_in_proportion(letters):
+    started = time.monotonic()
+    for text in ["i d 1 0 t " * 4000, "-" * 200_000 + "a", "a" * 200_000, "1" * 20_000 + "a", "a.1" * 7000]:
+        Reader(letters).features(text)
+    assert time.monotonic() - started < 30
+
+
 def test_plain_words_stay(letters):
     assert {f for f in Reader(letters).features("Water, (green) stone.") if f.endswith(" ")} == {"water ", "green ", "stone "}
 

@@ -14,7 +14,8 @@ item.  Three steps find all of them or nearly so:
    again, so edit distance becomes Hamming distance between the copies.  A few
    sampled steps form a hash key; items and windows with an equal key are
    candidates.  The draw is repeated until a pair whose walks agree on
-   ``AGREEMENT`` of the steps is met with probability ``RECALL``.
+   ``AGREEMENT`` of the steps is met with probability ``RECALL``.  The same is
+   done backwards from the ends, for quotations edited most where they begin.
 3. *Proof.*  An exact alignment of the item with the text around the window
    gives the true distance.
 
@@ -82,45 +83,24 @@ def _align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     return int(row[end]), end
 
 
-class Group:
-    """Items of similar length, prepared for the search."""
+class Draws:
+    """Hash keys of items, each from some steps of a walk that begins where the item does."""
 
-    def __init__(self, ids: list, items: list[np.ndarray]):
-        self.ids, self.items = ids, items
-        size = np.array([len(item) for item in items])
-        self.edits = (EDITS * size).astype(np.int64)
-        self.longest = int((size + self.edits).max())
-        # Runs that survive all edits; items too short to be sure of one are looked for by single words.
-        sure = size - _RUN + 1 - _RUN * self.edits
-        self.run = _RUN if (sure > 0).all() else 1
-        self.least = int((sure if self.run == _RUN else size - self.edits).min())
-        words, rows = np.concatenate(items), np.concatenate([[0], np.cumsum(size)])
-        first, _ = H.window_starts(rows, self.run)
-        self.runs = np.unique(H.SpanHasher(words)(first, first + self.run))
-        self.marks = np.zeros(1 << 20, dtype=bool)
-        self.marks[self.runs >> np.uint64(44)] = True
+    def __init__(self, words: np.ndarray, start: np.ndarray, stop: np.ndarray):
         # A walk moves on at every other step, so this many steps cover the shortest item.
-        steps = 2 * int(size.min())
+        steps = 2 * int((stop - start).min())
         self.draws = []
         for seed in range(repetitions()):
             picked = np.sort(np.random.default_rng(seed).choice(steps, min(SAMPLED_STEPS, steps), replace=False))
-            keys = _key(walk(words, rows[:-1], rows[1:], int(picked[-1]) + 1, seed), picked)
+            keys = _key(walk(words, start, stop, int(picked[-1]) + 1, seed), picked)
             order = np.argsort(keys, kind="stable")
             self.draws.append((seed, picked, keys[order], order))
         self.reach = max(int(picked[-1]) + 1 for _, picked, _, _ in self.draws)
 
-    def windows(self, first: np.ndarray, runs: np.ndarray, words: int) -> np.ndarray:
-        """Words at which a quotation of an item may start, given all runs of the texts."""
-        near = np.flatnonzero(self.marks[runs >> np.uint64(44)])
-        near = near[np.isin(runs[near], self.runs)]
-        hits = np.zeros(words + 1, dtype=np.int64)
-        hits[first[near] + 1] = 1
-        hits = np.cumsum(hits)
-        end = np.minimum(np.arange(words) + self.longest, words)
-        return np.flatnonzero(hits[end] - hits[:-1] >= self.least)
-
-    def candidates(self, words: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
-        """(item, start) pairs whose walks have an equal key in some draw."""
+    def meet(self, words: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """(item, start) pairs whose walks have an equal key in some draw; ``start`` ascends."""
+        if not len(start):
+            return np.zeros((0, 2), dtype=np.int64)
         # Walks see only the words they can reach, moved together.
         stop = np.minimum(stop, start + self.reach)
         edge = np.zeros(len(words) + 1, dtype=np.int64)
@@ -140,6 +120,50 @@ class Group:
         return np.unique(np.concatenate(met), axis=0)
 
 
+class Group:
+    """Items of similar length, prepared for the search."""
+
+    def __init__(self, ids: list, items: list[np.ndarray]):
+        self.ids, self.items = ids, items
+        self.size = size = np.array([len(item) for item in items])
+        self.edits = (EDITS * size).astype(np.int64)
+        self.longest = int((size + self.edits).max())
+        # Runs that survive all edits; items too short to be sure of one are looked for by single words.
+        sure = size - _RUN + 1 - _RUN * self.edits
+        self.run = _RUN if (sure > 0).all() else 1
+        self.least = int((sure if self.run == _RUN else size - self.edits).min())
+        words, rows = np.concatenate(items), np.concatenate([[0], np.cumsum(size)])
+        first, _ = H.window_starts(rows, self.run)
+        self.runs = np.unique(H.SpanHasher(words)(first, first + self.run))
+        self.marks = np.zeros(1 << 20, dtype=bool)
+        self.marks[self.runs >> np.uint64(44)] = True
+        # Edits that crowd at one end of an item leave the walks from its other end in step.
+        back = np.concatenate([[0], np.cumsum(size[::-1])])
+        self.forward = Draws(words, rows[:-1], rows[1:])
+        self.backward = Draws(words[::-1], back[:-1][::-1], back[1:][::-1])
+
+    def candidates(self, first: np.ndarray, runs: np.ndarray, words: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Sorted (item, start) pairs where a quotation may be, given all runs of the texts."""
+        near = np.flatnonzero(self.marks[runs >> np.uint64(44)])
+        near = near[np.isin(runs[near], self.runs)]
+        if not len(near):
+            return np.zeros((0, 2), dtype=np.int64)
+        hits = np.zeros(len(words) + 1, dtype=np.int64)
+        hits[first[near] + 1] = 1
+        hits = np.cumsum(hits)
+        place = np.arange(len(words) + 1)
+        start = np.flatnonzero(hits[np.minimum(place[:-1] + self.longest, len(words))] - hits[:-1] >= self.least)
+        stop = np.flatnonzero(hits[1:] - hits[np.maximum(place[1:] - self.longest, 0)] >= self.least) + 1
+        ahead = self.forward.meet(words, start, rows[np.searchsorted(rows, start, side="right")])
+        # Seen backwards, a quotation starts at its end.
+        top = rows[np.searchsorted(rows, stop - 1, side="right") - 1]
+        item, end = self.backward.meet(words[::-1], (len(words) - stop)[::-1], (len(words) - top)[::-1]).T
+        end = len(words) - end
+        top = rows[np.searchsorted(rows, end - 1, side="right") - 1]
+        behind = np.stack([item, np.maximum(end - self.size[item], top)], axis=1)
+        return np.unique(np.concatenate([ahead, behind]), axis=0)
+
+
 class Benchmark:
     """A block of items, grouped by length."""
 
@@ -163,10 +187,7 @@ class Benchmark:
             runs[run] = first, span(first, first + run)
         found = []
         for group in self.groups:
-            start = group.windows(*runs[group.run], len(words))
-            if len(start):
-                row = np.searchsorted(rows, start, side="right") - 1
-                found += _confirm(group, words, rows, group.candidates(words, start, rows[row + 1]))
+            found += _confirm(group, words, rows, group.candidates(*runs[group.run], words, rows))
         return found
 
 

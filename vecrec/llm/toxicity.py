@@ -5,7 +5,9 @@ Writers hide insults by look-alike characters (``1d10t``), separators
 read as the output of a noisy channel: a lattice holds, for every character,
 the letters it may stand for and the chance that it was merely put in, and
 Viterbi search finds the most likely original under a letter-trigram model of
-the corpus.  Ordinary words stay as they are.
+the corpus.  Ordinary words stay as they are.  Pieces of one or two letters in a
+row, whatever parts them, are read as one stretch of any length.  As its word
+borders may be lost, a telling beginning counts anywhere in it.
 
 Restored texts are scored by the words and word beginnings they contain.
 Beginnings catch inflected forms.  Counts over all labelled documents pick the
@@ -13,7 +15,8 @@ features that set toxic texts apart, and a logistic regression on at most
 ``FIT_ROWS`` labelled documents, drawn by hash, weighs them.
 
 Edge cases: null and empty texts score as texts without features; without
-toxic labels every score is low; null labels are ignored.
+toxic labels every score is low; null labels are ignored; a document labelled
+both toxic and clean is an example of both.
 """
 
 from __future__ import annotations
@@ -37,17 +40,19 @@ FIT_ROWS = 20_000
 LEAST_TOXIC = 3
 LEAST_RATIO = 8.0
 BEGINNINGS = (4, 5, 6)
+# Words whose features a task remembers, and the longest of them; longer ones are read anew each time.
 MEMORY_WORDS = 120_000
+MEMORY_LETTERS = 64
 
 # Letters that digits and signs are used for.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e"}
 # Log probabilities of the channel: a look-alike, a stretched letter, a sign put in, a space put in.
 SWAPPED, STRETCHED, PUT_IN, SPACED = -2.0, -0.5, -1.0, -0.5
 
-_SPELLED = re.compile(r"(?<!\S)(?:[^\W_]\s){2,}[^\W_](?![^\W_])")
+_SPELLED = re.compile(r"(?<![^\W_])(?:[^\W_]{1,2}[\s._*~-]{1,3}){2,}[^\W_]{1,2}(?![^\W_])")
 _STRETCH = re.compile(r"([^\W\d_])\1\1")
-_MIXED = re.compile(r"[^\W\d_].*[\W\d_]+.*[^\W\d_]|^[0-9@$!|+€]+[^\W\d_]|[^\W\d_][0-9@$!|+€]+$")
-_EDGE = re.compile(r"^[^\w@$!|+€]+|[\W_]+$")
+_MIXED = re.compile(r"[^\W\d_][\W\d_]+[^\W\d_]|^[0-9@$!|+€]+[^\W\d_]|[^\W\d_][0-9@$!|+€]+$")
+_FRONT = re.compile(r"^[^\w@$!|+€]+")
 
 # Letter classes of the trigram model: 0 between words, 1-26 a to z, 27 any other letter or sign.
 _CLASS = np.full(256, 27, dtype=np.int64)
@@ -83,32 +88,38 @@ def train_letters(docs: DataFrame) -> np.ndarray:
 
 def decode(text: str, letters: np.ndarray) -> str:
     """The most likely original of a disguised stretch of text."""
-    best: dict[tuple[int, int, str], tuple[float, str]] = {(0, 0, ""): (0.0, "")}
+    # Every path ends in its last letter and points back at the path before it.
+    best: dict[tuple[int, int, str], tuple[float, tuple | None]] = {(0, 0, ""): (0.0, None)}
     for sign in text:
-        new: dict[tuple[int, int, str], tuple[float, str]] = {}
+        new: dict[tuple[int, int, str], tuple[float, tuple | None]] = {}
 
-        def offer(key, score, restored, new=new):
+        def offer(key, score, path, new=new):
             if key not in new or new[key][0] < score:
-                new[key] = (score, restored)
+                new[key] = (score, path)
 
         if sign.isalpha():
             options = [(sign, 0.0)]
         else:
             options = [(letter, SWAPPED) for letter in LOOKALIKES.get(sign, "")]
-        for (a, b, last), (score, restored) in best.items():
-            if sign == " ":
-                offer((a, b, last), score + SPACED, restored)
-                offer((b, 0, " "), score + letters[a, b, 0], restored + " ")
+        for (a, b, last), (score, path) in best.items():
+            if sign.isspace():
+                offer((a, b, last), score + SPACED, path)
+                offer((b, 0, " "), score + letters[a, b, 0], (path, " "))
                 continue
             if not sign.isalpha():
-                offer((a, b, last), score + PUT_IN, restored)
+                offer((a, b, last), score + PUT_IN, path)
             elif sign == last:
-                offer((a, b, last), score + STRETCHED, restored)
+                offer((a, b, last), score + STRETCHED, path)
             for letter, cost in options:
                 c = _letter_class(letter)
-                offer((b, c, letter), score + cost + letters[a, b, c], restored + letter)
+                offer((b, c, letter), score + cost + letters[a, b, c], (path, letter))
         best = new
-    return max((score + letters[a, b, 0], restored) for (a, b, _), (score, restored) in best.items())[1]
+    path = max(((score + letters[a, b, 0], path) for (a, b, _), (score, path) in best.items()), key=lambda end: end[0])[1]
+    restored = []
+    while path:
+        path, letter = path
+        restored.append(letter)
+    return "".join(reversed(restored))
 
 
 class Reader:
@@ -119,27 +130,35 @@ class Reader:
         self._memo: dict[str, tuple] = {}
 
     def _restore(self, chunk: str) -> str:
-        core = _EDGE.sub("", chunk)
-        return decode(core, self._letters) if len(core) < 60 and (_STRETCH.search(core) or _MIXED.search(core)) else core
+        core = _FRONT.sub("", chunk)
+        end = len(core)
+        while end and not core[end - 1].isalnum():
+            end -= 1
+        core = core[:end]
+        return decode(core, self._letters) if _STRETCH.search(core) or _MIXED.search(core) else core
 
     def _look(self, chunk: str) -> tuple:
-        found = []
+        """Features of a word, or of a spelled stretch, which a space in front marks."""
+        found = set()
         for word in self._restore(chunk).split():
-            found.append(f"{word} ")
-            found += [word[:k] for k in BEGINNINGS if len(word) >= k]
+            found.add(f"{word} ")
+            for first in range(len(word) if chunk[0] == " " else 1):
+                found.update(word[first : first + k] for k in BEGINNINGS if len(word) >= first + k)
         return tuple(found if self._known is None else {self._known[f] for f in found if f in self._known})
 
     def features(self, text: str | None) -> set:
         text = (text or "").lower()
         chunks = set(text.split())
-        chunks.update(m[0] for m in _SPELLED.finditer(text))
+        chunks.update(f" {m[0]}" for m in _SPELLED.finditer(text))
         out: set = set()
         for chunk in chunks:
             found = self._memo.get(chunk)
             if found is None:
-                if len(self._memo) >= MEMORY_WORDS:
-                    self._memo.clear()
-                found = self._memo[chunk] = self._look(chunk)
+                found = self._look(chunk)
+                if len(chunk) <= MEMORY_LETTERS:
+                    if len(self._memo) >= MEMORY_WORDS:
+                        self._memo.clear()
+                    self._memo[chunk] = found
             out.update(found)
         return out
 
