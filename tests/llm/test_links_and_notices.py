@@ -103,3 +103,31 @@ def test_notices_are_found_and_confirmed(spark, docs_of):
     found = find_licences(docs_of(rows)).collect()
     assert {(r.doc_id, r.paragraph, r.family) for r in found} == truth and len(found) == len(truth)
     assert find_licences(docs_of([])).count() == 0
+
+
+def test_notices_are_found_across_line_breaks(spark, docs_of):
+    rng = random.Random(5)
+    words = "the of water license public version stone general work under green river terms free".split()
+
+    def prose():
+        return " ".join(rng.choices(words, k=rng.randint(4, 14)))
+
+    gpl = [" * This program is free software: you can redistribute it and/or modify", " * it under the terms of the GNU General Public License."]
+    mit = ["Permission is hereby granted, free", "of charge, to any person", "obtaining a copy of this", "software."]
+    rows, truth = [], set()
+    for i in range(300):
+        before, after = [prose() for _ in range(i % 3)], [prose() for _ in range(2)]
+        if i % 10 == 0:
+            rows.append((i, "\n".join(before + gpl + after)))
+            truth.add((i, i % 3, "gpl"))
+        elif i % 10 == 1:
+            rows.append((i, "\n".join(before + mit + after)))
+            truth.add((i, i % 3, "mit"))
+        elif i % 10 == 2:  # a blank line parts the halves, so neither is a notice
+            rows.append((i, "\n".join([*before, gpl[0], " *", gpl[1], *after])))
+        else:
+            rows.append((i, "\n".join(before + after)))
+    rows += [(500, "\n".join([*gpl, *gpl])), (501, "Released under the MIT License.\n" * 3), (501, "Released under the MIT License.\n" * 3)]
+    truth |= {(500, 2, "gpl"), *((501, k, "mit") for k in range(3))}
+    found = find_licences(docs_of(rows)).collect()
+    assert {(r.doc_id, r.paragraph, r.family) for r in found} == truth and len(found) == len(truth)

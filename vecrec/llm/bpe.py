@@ -23,6 +23,7 @@ import unicodedata
 import uuid
 from array import array
 from collections import Counter
+from itertools import accumulate
 
 import pyarrow as pa
 import regex
@@ -158,7 +159,11 @@ class Encoder:
 
 
 def frequent_words(docs: DataFrame, limit: int = LEXICON_WORDS) -> list[str]:
-    """The ``limit`` most frequent words of all documents, ties in alphabetical order."""
+    """The most frequent words of all documents, sorted, up to ``limit``.
+
+    A small table of how many words are how frequent tells from which frequency
+    on they are few enough; only those leave the cluster.
+    """
 
     def count(batches):
         seen: Counter = Counter()
@@ -176,7 +181,12 @@ def frequent_words(docs: DataFrame, limit: int = LEXICON_WORDS) -> list[str]:
         yield flush()
 
     counts = docs.select("text").mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    top = stored(counts, "word-counts").orderBy(F.desc("n"), "word").limit(limit).collect()
+    # Sixteen steps for each doubling of the frequency.
+    counts = stored(counts.withColumn("step", F.floor(16 * F.log2("n"))), "word-counts")
+    steps = counts.groupBy("step").count().orderBy(F.desc("step")).collect()
+    sizes = accumulate(r["count"] for r in steps)
+    least = [r.step for r, size in zip(steps, sizes) if size <= limit] or [r.step for r in steps[:1]] or [0]
+    top = counts.where(F.col("step") >= least[-1]).orderBy(F.desc("n"), "word").limit(limit).collect()
     return sorted({piece for row in top for piece in _PIECES.findall(normalise(row["word"]))})
 
 

@@ -6,6 +6,7 @@ import functools
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vecrec.session import output_dir
 
@@ -40,6 +41,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def drawn(rows: DataFrame, keys: list[str], size: int, total: int) -> DataFrame:
+    """About ``size`` of the ``total`` rows, the same ones each time, drawn by a hash of their keys where they are."""
+    if total <= size:
+        return rows
+    return rows.where(F.pmod(F.xxhash64(*keys), F.lit(1 << 40)) < int(size / total * (1 << 40)))
+
+
 def tidied(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Store an operator's result and remove the tables that it wrote on the way."""
 

@@ -10,9 +10,10 @@ row, whatever parts them, are read as one stretch of any length.  As its word
 borders may be lost, a telling beginning counts anywhere in it.
 
 Restored texts are scored by the words and word beginnings they contain.
-Beginnings catch inflected forms.  Counts over all labelled documents pick the
-features that set toxic texts apart, and a logistic regression on at most
-``FIT_ROWS`` labelled documents, drawn by hash, weighs them.
+Beginnings catch inflected forms.  Counts over about ``PICK_ROWS`` labelled
+documents pick the features that set toxic texts apart, and a logistic regression
+on about ``FIT_ROWS`` of them weighs them.  Both are drawn by hash, or all where
+there are fewer.  As their size is bounded, the labels go to the texts and no text moves.
 
 Edge cases: null and empty texts score as texts without features; without
 toxic labels every score is low; null labels are ignored; a document labelled
@@ -31,10 +32,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vecrec.llm import hashing as H
-from vecrec.llm.storage import stored, tidied
+from vecrec.llm.storage import drawn, stored, tidied
 
-# Most features kept and most labelled documents fitted; both bound the model, not the texts scored.
+# Most features kept, and labelled documents that pick and weigh them; they bound the model, not the texts scored.
 FEATURES = 2000
+PICK_ROWS = 200_000
 FIT_ROWS = 20_000
 # Labelled toxic documents that must share a feature, and how much more common it must be in toxic texts.
 LEAST_TOXIC = 3
@@ -213,7 +215,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     letters = train_letters(texts)
     known_labels = labels.select(F.col("doc_id").cast("bigint"), F.col("toxic").cast("int")).where("toxic in (0, 1)").distinct()
-    labelled = texts.join(known_labels, "doc_id")
+    known_labels = stored(known_labels, "known-labels")
+    total = known_labels.count()
+    labelled = texts.join(F.broadcast(drawn(known_labels, ["doc_id"], PICK_ROWS, total)), "doc_id")
     known = _pick_features(labelled, letters)
     reader = Reader(letters, known)
 
@@ -222,9 +226,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
             found = [list(reader.features(text.as_py())) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int32())), batch.column("toxic")], names=["found", "toxic"])
 
-    # Ids are drawn first, so that only the texts drawn come together.
-    drawn = stored(known_labels.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(FIT_ROWS), "drawn-labels")
-    fitted = stored(texts.join(drawn, "doc_id").select("text", "toxic").mapInArrow(find, "found array<int>, toxic int"), "fitted-texts")
+    few = texts.join(F.broadcast(drawn(known_labels, ["doc_id"], FIT_ROWS, total)), "doc_id")
+    fitted = stored(few.select("text", "toxic").mapInArrow(find, "found array<int>, toxic int"), "fitted-texts")
     rows = [(set(r.found), r.toxic) for r in fitted.collect()]
     weights = _fit(rows, len(known)) if rows else np.array([-5.0])
 
