@@ -31,6 +31,8 @@ from vecrec.llm.storage import drawn, stored, tidied
 FEATURES = 1 << 14
 TRAINING_LINES = 6000
 FALSE_ALARMS = 0.001
+# Predictions below this are ordinary text, whatever they share with a template.
+LIKELY = 0.01
 # Share of a template's word pairs that a notice holds, and below which a stretch is ordinary text.
 OVERLAP = 0.6
 ORDINARY = 0.2
@@ -67,13 +69,13 @@ TEMPLATES = [
 
 
 def _words(text: str) -> Column:
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
 def _pairs(words: str | Column) -> Column:
-    """Distinct pairs of neighbouring words."""
+    """Pairs of neighbouring words."""
     follow = F.slice(words, F.lit(2), F.greatest(F.size(words) - 1, F.lit(0)))
-    return F.array_distinct(F.zip_with(F.slice(words, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0))), follow, lambda a, b: F.concat_ws(" ", a, b)))
+    return F.zip_with(F.slice(words, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0))), follow, lambda a, b: F.concat_ws(" ", a, b))
 
 
 def _features(stretches: DataFrame) -> DataFrame:
@@ -106,7 +108,7 @@ def _stretches(docs: DataFrame) -> DataFrame:
 
 
 def _overlap(pairs: str | Column, notices: Column) -> Column:
-    """The largest share of one notice's word pairs that is among ``pairs``."""
+    """The largest share of one notice's distinct word pairs that is among ``pairs``."""
     return F.array_max(F.transform(notices, lambda wanted: F.size(F.array_intersect(pairs, wanted)) / F.size(wanted)))
 
 
@@ -116,7 +118,7 @@ def find_licences(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     names = [UNKNOWN, *sorted({family for family, _ in TEMPLATES})]
     templates = spark.createDataFrame([(k, f, t) for k, (f, t) in enumerate(TEMPLATES)], "number bigint, family string, text string").coalesce(1)
-    known = templates.withColumn("words", _words("text")).select("family", _pairs("words").alias("wanted")).collect()
+    known = templates.withColumn("words", _words("text")).select("family", F.array_distinct(_pairs("words")).alias("wanted")).collect()
     notices = F.lit([[r.wanted for r in known if r.family == name] for name in names[1:]])
 
     breaks = F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit("")))
@@ -136,9 +138,9 @@ def find_licences(docs: DataFrame) -> DataFrame:
     own = F.element_at(notices, F.col("best"))
     # A joined stretch is a notice of its first line only if that line holds a part of it.
     rest = F.slice("words", F.col("head") + 1, F.size("words"))
-    begins = (F.col("more") == 0) | (_overlap("pairs", own) > _overlap(_pairs(rest), own))
+    begins = (F.col("more") == 0) | (F.col("probability") < LIKELY) | (_overlap("pairs", own) > _overlap(_pairs(rest), own))
     judged = stored(
-        best.select("doc_id", "paragraph", "more", F.element_at(F.lit(names[1:]), F.col("best")).alias("family"), "probability", _overlap("pairs", own).alias("overlap"), begins.alias("begins")),
+        best.select("doc_id", "paragraph", "more", F.element_at(F.lit(names[1:]), F.col("best")).alias("family"), "probability", F.when(F.col("probability") >= LIKELY, _overlap("pairs", own)).otherwise(0.0).alias("overlap"), begins.alias("begins")),
         "licence-stretches",
     )
     cutoff = (judged.where(F.col("overlap") < ORDINARY).approxQuantile("probability", [1 - FALSE_ALARMS], 0.0001) or [0.5])[0]
