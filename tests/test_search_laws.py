@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from vecrec.functions.kernels import topk_per_row
+from vecrec.functions import kernels
+from vecrec.functions.kernels import score_block, topk_per_row
 from vecrec.operators.search import assign_cells, exact_topk, ivf_search
 
 
@@ -156,3 +157,37 @@ def test_pins_are_drawn_by_weight_from_many_blocks(spark, no_coalescing):
     mass = np.array([[0.0, 2.0, 0.0, 1.0, 0.0], [1.0, 0.0, 0.0, 0.0, 0.0]])
     ends = choose_blocks(mass, np.array([0, 0, 1, 1]), np.array([0.0, 1.0, 0.0, 1.0]))
     assert ends.tolist() == [1, 3, 0, 0]
+
+
+@pytest.mark.parametrize("options", [{}, {"positive_only": True}, {"positive_only": True, "floor": 2.5}, {"barred": True}])
+def test_best_scores_equal_a_full_ranking(options):
+    rng = np.random.default_rng(5)
+    for low in (0, -3):  # small whole numbers give many ties
+        q, p = rng.integers(low, 4, (40, 6)).astype(float), rng.integers(low, 4, (5000, 6)).astype(float)
+        scores = q @ p.T
+        allowed = scores > 0 if "positive_only" in options else np.ones(scores.shape, dtype=bool)
+        barred = None
+        if "barred" in options:
+            barred = np.nonzero(rng.random(scores.shape) < 0.4)
+            allowed[barred] = False
+        ranked = np.maximum(scores, options.get("floor", -np.inf))
+        rows, cols, found, _, mass = score_block(q, p, 7, **(options | ({"barred": barred} if barred else {})))
+        for k in range(len(q)):
+            want = [c for c in np.lexsort((np.arange(5000), -ranked[k])) if allowed[k, c]][:7]
+            assert list(cols[rows == k]) == want and np.array_equal(found[rows == k], scores[k, want])
+        if "floor" in options:
+            assert np.allclose(mass, ranked.sum(axis=1), rtol=1e-12)
+
+
+def test_few_scores_of_a_large_catalogue_need_double_precision(monkeypatch):
+    looked_at = []
+    einsum = np.einsum
+    monkeypatch.setattr(kernels.np, "einsum", lambda how, a, b: looked_at.append(len(a)) or einsum(how, a, b))
+    rng = np.random.default_rng(6)
+    score_block(rng.normal(size=(64, 32)), rng.normal(size=(60_000, 32)), 10)
+    assert 0 < sum(looked_at) < 64 * 60_000 / 100
+
+
+def test_scores_beyond_single_precision_are_ranked():
+    q, p = np.array([[1e30, 0.0]]), np.array([[1e20, 0.0], [3e20, 1.0], [2e20, 0.0]])
+    assert list(score_block(q, p, 2)[1]) == [1, 2]
