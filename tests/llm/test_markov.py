@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from made_documents import docs_of
 from vecrec.llm.markov import Model, expected_counts, forward, score_texts
+from vecrec.llm.storage import stored
 
 
 def words(text):
@@ -71,3 +72,8 @@ def test_recursions_equal_all_paths():
     assert np.allclose(forward(model, symbols, first, length)[0], probability)
     counts = expected_counts(model, symbols, first, length)
     assert np.allclose(counts[:3], starts) and np.allclose(counts[3:12], moves.ravel()) and math.isclose(counts[12:].sum(), 6)
+
+
+def test_wide_rows_get_files_of_their_own(spark):
+    blocks = stored(spark.range(5).coalesce(1), "blocks", rows_per_file=1)
+    assert len(blocks.inputFiles()) == blocks.count() == 5

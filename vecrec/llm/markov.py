@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from vecrec.llm import hashing as H
 from vecrec.llm.storage import stored, tidied
+from vecrec.operators.joins import cogroup_in_arrow
 
 STATES = 8
 FREQUENT = 2000
@@ -199,7 +200,7 @@ _CODED = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base
 
 def _code_texts(docs: DataFrame) -> tuple[DataFrame, int, np.ndarray]:
     """Every text as symbols with its unigram score; also the number of training tokens and the symbols' counts."""
-    blocks = stored(docs.mapInArrow(_pack, _BLOCK), "markov-blocks")
+    blocks = stored(docs.mapInArrow(_pack, _BLOCK), "markov-blocks", rows_per_file=1)
     words = blocks.select("block", F.posexplode(F.arrays_zip("word", "class", "n")).alias("place", "w")).select("block", "place", "w.*")
     known = stored(words.groupBy("word", "class").agg(F.sum("n").alias("c"), F.count(F.lit(1)).alias("blocks")).where("c > 0"), "markov-words")
     tokens, distinct = known.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
@@ -214,28 +215,24 @@ def _code_texts(docs: DataFrame) -> tuple[DataFrame, int, np.ndarray]:
         totals[r.symbol] = r.c, r.v
     # A word of one block only needs no count from elsewhere, unless it is frequent.
     shared = known.where(f"blocks > 1 or symbol < {FREQUENT} or symbol = {_END_SYMBOL}").select("word", "c", "symbol")
-    back = words.select("block", "place", "word").join(shared, "word").groupBy("block").agg(F.collect_list(F.struct("place", "c", "symbol")).alias("known"))
-
-    def code(batches):
-        for batch in batches:
-            for k in range(len(batch)):
-                row = {c: batch.column(c)[k].values for c in batch.schema.names if c != "block"}
-                c, symbol = row["n"].to_numpy().astype(np.int64), FREQUENT + row["class"].to_numpy()
-                if row["known"] is not None:
-                    place = row["known"].field("place").to_numpy()
-                    c[place], symbol[place] = row["known"].field("c").to_numpy(), row["known"].field("symbol").to_numpy()
-                own = (symbol < FREQUENT) | (symbol == _END_SYMBOL)
-                base = np.log10((c + 1) / (tokens + distinct + 1))
-                within = np.where(own, 0.0, np.log10((c + 1) / (totals[symbol].sum(axis=1) + 1)))
-                token, length = row["token"].to_numpy(), row["length"].to_numpy()
-                first = np.cumsum(length) - length
-                sums = [np.add.reduceat(v[token], first) for v in ((c > 0).astype(np.int64), base, within)]
-                lists = pa.ListArray.from_arrays(pa.array(np.concatenate([first, [len(token)]]).astype(np.int32)), pa.array(symbol[token].astype(np.int32)))
-                out = pa.RecordBatch.from_arrays([row["doc_id"], row["held_out"], pa.array(length.astype(np.int64)), *map(pa.array, sums), lists], names=[c.split()[0] for c in _CODED.split(", ")])
-                for at in range(0, len(out), 2000):
-                    yield out.slice(at, 2000)
-
-    coded = stored(blocks.drop("word").join(back, "block", "left").mapInArrow(code, _CODED), "markov-texts")
+    back = words.select("block", "place", "word").join(shared, "word").select("block", (F.col("place").cast("bigint") * _SYMBOLS + F.col("symbol")).alias("place_symbol"), "c")
+
+    def code(block: pa.Table, known: pa.Table) -> pa.Table:
+        row = {c: block.column(c)[0].values for c in block.column_names if c != "block"}
+        c, symbol = row["n"].to_numpy().astype(np.int64), FREQUENT + row["class"].to_numpy()
+        place, found = np.divmod(known.column("place_symbol").to_numpy(), _SYMBOLS)
+        c[place], symbol[place] = known.column("c").to_numpy(), found
+        own = (symbol < FREQUENT) | (symbol == _END_SYMBOL)
+        base = np.log10((c + 1) / (tokens + distinct + 1))
+        within = np.where(own, 0.0, np.log10((c + 1) / (totals[symbol].sum(axis=1) + 1)))
+        token, length = row["token"].to_numpy(), row["length"].to_numpy()
+        first = np.cumsum(length) - length
+        sums = [np.add.reduceat(v[token], first) for v in ((c > 0).astype(np.int64), base, within)]
+        lists = pa.ListArray.from_arrays(pa.array(np.concatenate([first, [len(token)]]).astype(np.int32)), pa.array(symbol[token].astype(np.int32)))
+        return pa.table([row["doc_id"], row["held_out"], pa.array(length.astype(np.int64)), *map(pa.array, sums), lists], names=[c.split()[0] for c in _CODED.split(", ")])
+
+    # One block at a time meets its counts, however many blocks a task has.
+    coded = stored(cogroup_in_arrow(blocks.drop("word"), back, ["block"], code, _CODED), "markov-texts")
     return coded, int(tokens), totals[:, 0]
 
 
