@@ -107,6 +107,13 @@ def test_training_learns_held_out_pins_with_any_number_of_shards(spark):
     assert summary.best_epoch == next(r.epoch for r in history if r.is_best)
 
 
+def test_shards_grow_with_the_pairs():
+    cfg = ops.FitConfig(batch_size=10, shards=2, shard_batches=5)
+    assert [ops.sized_for(rows, cfg).shards for rows in (1, 100, 101, 5_000)] == [2, 2, 3, 100]
+    assert max(ops.rounds_of(rows, ops.sized_for(rows, cfg))[0] for rows in range(1, 5_000, 7)) == 5
+    assert ops.sized_for(5_000, ops.FitConfig(shards=1)).shards == 1
+
+
 @pytest.mark.parametrize("shards", [1, 4])
 def test_planted_signal_is_learned(spark, tmp_path, shards):
     train, users, items, inter = planted(spark)
