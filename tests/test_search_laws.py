@@ -188,6 +188,20 @@ def test_few_scores_of_a_large_catalogue_need_double_precision(monkeypatch):
     assert 0 < sum(looked_at) < 64 * 60_000 / 100
 
 
+def test_a_zero_query_does_not_need_double_precision_for_all(monkeypatch):
+    looked_at = []
+    einsum = np.einsum
+    monkeypatch.setattr(kernels.np, "einsum", lambda how, a, b: looked_at.append(len(a)) or einsum(how, a, b))
+    rng = np.random.default_rng(6)
+    q, p = rng.normal(size=(64, 32)).astype(np.float32), rng.normal(size=(60_000, 32)).astype(np.float32)
+    q[5] = 0
+    rows, cols, found, _, _ = score_block(q, p, 10)
+    assert 0 < sum(looked_at) < 4000
+    assert list(cols[rows == 5]) == list(range(10)) and not found[rows == 5].any()
+    scores = q.astype(float) @ p.astype(float).T
+    assert np.array_equal(cols.reshape(64, 10), np.argsort(-scores, axis=1, kind="stable")[:, :10])
+
+
 def test_scores_beyond_single_precision_are_ranked():
     q, p = np.array([[1e30, 0.0]]), np.array([[1e20, 0.0], [3e20, 1.0], [2e20, 0.0]])
     assert list(score_block(q, p, 2)[1]) == [1, 2]
