@@ -1,10 +1,12 @@
 """Salted lookup joins return exactly the rows of a plain join."""
 
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from compare import rows_of
-from vecrec.operators.joins import hot_keys, lookup_join
+from vecrec.operators.joins import cogroup_in_arrow, hot_keys, lookup_join
 
 
 @pytest.fixture(scope="module")
@@ -84,3 +86,13 @@ def test_chained_lookups_with_upstream_hot_keys(spark):
     cols = ["row_id", "pinner_id", "pin_id", "weight", "user_features", "item_features"]
     assert rows_of(got.select(cols).toPandas()) == rows_of(want.select(cols).toPandas())
     assert got.count() == len(rows) - 1
+
+
+def test_groups_of_much_work_rarely_share_a_task(spark):
+    def where(left, right):
+        return pa.table({"g": left.column("g")[:1], "task": pa.array([TaskContext.get().partitionId()], pa.int64())})
+
+    side = spark.range(48).withColumnRenamed("id", "g")
+    got = cogroup_in_arrow(side, side, ["g"], where, "g bigint, task bigint", 48).toPandas()
+    assert sorted(got.g) == list(range(48))
+    assert got.groupby("task").size().max() <= 2
