@@ -5,6 +5,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_root
 from vecrec.functions import training as tm
@@ -124,6 +125,15 @@ def test_planted_signal_is_learned(spark, tmp_path, shards):
     params_df, widths = ops.load_fitted(spark, str(tmp_path / f"run{shards}"))
     from vecrec.operators import encoder
 
+def test_numbering_takes_more_tasks_for_more_pairs(spark, monkeypatch):
+    monkeypatch.setattr(ops, "PAIRS_PER_TASK", 20)
+    train, _, _, _ = planted(spark, users=100, events=6)
+    numbered = ops.number_pairs(train, 1)
+    assert sorted(r.row_index for r in numbered.select("row_index").collect()) == list(range(400))
+    per_task = numbered.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert per_task <= 60  # ranges are drawn from a sample, so they differ in size
+
+
     flat = {f"{t}.{n}": a for t, ts in encoder.tensors(params_df).items() for n, a in ts.items()}
     test = inter.filter("split = 'test'").select("pinner_id", "pin_id")
     m = ops.evaluate(flat, users, items, test, (20,), 20)
