@@ -108,6 +108,16 @@ def test_training_learns_held_out_pins_with_any_number_of_shards(spark):
     assert summary.best_epoch == next(r.epoch for r in history if r.is_best)
 
 
+def test_moments_of_several_shards_look_back_on_as_many_pairs(spark):
+    train, _, _, _ = planted(spark, users=40, events=6)
+    cfg = ops.FitConfig(hidden=(8, 6), embedding_width=4, batch_size=40, dropout=0.0, shards=4, rounds=1, scale_moments=True)
+    params = tm.init_params({"user": [10, 8, 6, 4], "item": [26, 8, 6, 4]}, 0.07, seed=3)
+    numbered, rows = ops.number_pairs(train, cfg.seed), train.count()
+    start = {"m": {k: np.ones(v.shape) for k, v in params.items()}, "v": {k: np.full(v.shape, 1e6) for k, v in params.items()}, "step": 9}
+    _, opt, _ = ops.train_epoch(numbered, rows, params, start, 1, 1e-3, cfg)
+    assert np.allclose(opt["v"]["user.net.0.weight"], 1e6 * 0.999**4)  # one step of four shards, gradients are clipped to length 1
+
+
 def test_shards_grow_with_the_pairs():
     cfg = ops.FitConfig(batch_size=10, shards=2, shard_batches=5)
     assert [ops.sized_for(rows, cfg).shards for rows in (1, 100, 101, 5_000)] == [2, 2, 3, 100]
@@ -115,6 +125,15 @@ def test_shards_grow_with_the_pairs():
     assert ops.sized_for(5_000, ops.FitConfig(shards=1)).shards == 1
 
 
+def test_numbering_takes_more_tasks_for_more_pairs(spark, monkeypatch):
+    monkeypatch.setattr(ops, "PAIRS_PER_TASK", 20)
+    train, _, _, _ = planted(spark, users=100, events=6)
+    numbered = ops.number_pairs(train, 1)
+    assert sorted(r.row_index for r in numbered.select("row_index").collect()) == list(range(400))
+    per_task = numbered.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert per_task <= 60  # ranges are drawn from a sample, so they differ in size
+
+
 @pytest.mark.parametrize("shards", [1, 4])
 def test_planted_signal_is_learned(spark, tmp_path, shards):
     train, users, items, inter = planted(spark)
@@ -125,15 +144,6 @@ def test_planted_signal_is_learned(spark, tmp_path, shards):
     params_df, widths = ops.load_fitted(spark, str(tmp_path / f"run{shards}"))
     from vecrec.operators import encoder
 
-def test_numbering_takes_more_tasks_for_more_pairs(spark, monkeypatch):
-    monkeypatch.setattr(ops, "PAIRS_PER_TASK", 20)
-    train, _, _, _ = planted(spark, users=100, events=6)
-    numbered = ops.number_pairs(train, 1)
-    assert sorted(r.row_index for r in numbered.select("row_index").collect()) == list(range(400))
-    per_task = numbered.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
-    assert per_task <= 60  # ranges are drawn from a sample, so they differ in size
-
-
     flat = {f"{t}.{n}": a for t, ts in encoder.tensors(params_df).items() for n, a in ts.items()}
     test = inter.filter("split = 'test'").select("pinner_id", "pin_id")
     m = ops.evaluate(flat, users, items, test, (20,), 20)
