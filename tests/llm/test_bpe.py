@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from made_documents import docs_of
-from vecrec.llm.bpe import Vocabulary, encode_documents, frequent_words
+from vecrec.llm.bpe import Encoder, Vocabulary, encode_documents, frequent_words
 from vecrec.llm.lexicon import Lexicon, compile_lexicon
 from vecrec.llm.queries import vocabulary_path
 
@@ -60,3 +60,11 @@ def test_merging_takes_the_lowest_rank_first(library):
     vocabulary = Vocabulary.load(vocabulary_path())
     for word in ("aaaa", "ththth", "internationalisation", "é"):
         assert vocabulary.merge(word) == library.encode(word, add_special_tokens=False).ids
+
+
+def test_a_word_is_merged_once_with_any_punctuation(library, monkeypatch):
+    vocabulary, merged = Vocabulary.load(vocabulary_path()), []
+    monkeypatch.setattr(vocabulary, "merge", lambda piece: merged.append(piece) or Vocabulary.merge(vocabulary, piece))
+    text = "Zorbling zorbling, (zorbling) ZORBLING."
+    assert list(Encoder(vocabulary).encode(text)) == library.encode(text, add_special_tokens=False).ids
+    assert merged.count("zorbling") == 1

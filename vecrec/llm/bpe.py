@@ -40,6 +40,12 @@ from vecrec.session import scratch_root
 LEXICON_WORDS = 50_000
 # Distinct words a worker remembers or counts before it starts afresh.
 MEMORY_WORDS = 250_000
+# Distinct parts of words whose ids a worker remembers before it starts afresh.
+MEMORY_PIECES = 200_000
+# Low bits of a merge rule's number that hold the merged token.
+_ID_BITS = 32
+_ID_MASK = (1 << _ID_BITS) - 1
+_NO_MERGE = 1 << 62
 
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # Contractions, runs of letters, single digits, and runs of anything else.
@@ -64,12 +70,15 @@ class Vocabulary:
         self.ids = {**model["vocab"], **{t["content"]: t["id"] for t in spec["added_tokens"]}}
         self.tokens = {i: t for t, i in self.ids.items()}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.symbols = _byte_symbols()
-        self.end = model["end_of_word_suffix"]
+        symbols, end = _byte_symbols(), model["end_of_word_suffix"]
+        # Token of every byte within a word, and at its end.
+        self.inner = [self.ids.get(s) for s in symbols]
+        self.last = [self.ids.get(s + end) for s in symbols]
+        # Rank and merged token in one number, which compares faster than a pair.
         self.merges = {}
         for rank, pair in enumerate(model["merges"]):
             left, right = pair if isinstance(pair, list) else pair.split(" ")
-            self.merges[self.ids[left], self.ids[right]] = (rank, self.ids[left + right])
+            self.merges[self.ids[left], self.ids[right]] = rank << _ID_BITS | self.ids[left + right]
 
     @classmethod
     def load(cls, path: str) -> Vocabulary:
@@ -78,22 +87,22 @@ class Vocabulary:
 
     def merge(self, piece: str) -> list[int]:
         """Token ids of one piece: the adjacent pair of lowest rank is merged until none is left."""
-        symbols = [self.symbols[b] for b in piece.encode("utf-8")]
-        symbols[-1] += self.end
-        ids = [self.ids[s] for s in symbols]
-        find, none = self.merges.get, (1 << 60, 0)
-        pairs = [find(p, none) for p in zip(ids, ids[1:])]
+        spelled = piece.encode("utf-8")
+        ids = list(map(self.inner.__getitem__, spelled))
+        ids[-1] = self.last[spelled[-1]]
+        find = self.merges.get
+        pairs = [find(p, _NO_MERGE) for p in zip(ids, ids[1:])]
         while pairs:
             best = min(pairs)
-            if best is none:
+            if best == _NO_MERGE:
                 break
             at = pairs.index(best)
-            ids[at : at + 2] = [best[1]]
+            ids[at : at + 2] = (best & _ID_MASK,)
             del pairs[at]
             if at:
-                pairs[at - 1] = find((ids[at - 1], ids[at]), none)
+                pairs[at - 1] = find((ids[at - 1], ids[at]), _NO_MERGE)
             if at < len(pairs):
-                pairs[at] = find((ids[at], ids[at + 1]), none)
+                pairs[at] = find((ids[at], ids[at + 1]), _NO_MERGE)
         return ids
 
 
@@ -107,6 +116,11 @@ def chunks(text: str) -> list[str]:
     return _CHUNKS.findall(text) if _ODD_SPACE.search(text) else text.split()
 
 
+def pieces(chunk: str) -> list[str]:
+    """The parts of a chunk that are merged on their own, in lower case; plain letters are one."""
+    return [chunk.lower()] if chunk.isascii() and chunk.isalpha() else _PIECES.findall(normalise(chunk))
+
+
 class _Memo(dict):
     """Token ids of each chunk seen, as packed 32-bit integers.
 
@@ -118,15 +132,21 @@ class _Memo(dict):
         self._merge = vocabulary.merge
         self._listed = lexicon.get if lexicon else lambda piece: None
         self._old: dict[str, bytes] = {}
+        self._pieces: dict[str, bytes] = {}
+
+    def _look_up(self, piece: str) -> bytes:
+        """Ids of one piece, remembered because the same word comes with and without punctuation or capitals."""
+        ids = self._listed(piece)
+        found = array("I", self._merge(piece) if ids is None else ids).tobytes()
+        if len(self._pieces) >= MEMORY_PIECES:
+            self._pieces.clear()
+        self._pieces[piece] = found
+        return found
 
     def __missing__(self, chunk: str) -> bytes:
         found = self._old.get(chunk)
         if found is None:
-            out = array("I")
-            for piece in _PIECES.findall(normalise(chunk)):
-                ids = self._listed(piece)
-                out.extend(self._merge(piece) if ids is None else ids)
-            found = out.tobytes()
+            found = b"".join([self._pieces.get(piece) or self._look_up(piece) for piece in pieces(chunk)])
         if len(self) >= MEMORY_WORDS:
             self._old = dict(self)
             self.clear()
@@ -187,7 +207,7 @@ def frequent_words(docs: DataFrame, limit: int = LEXICON_WORDS) -> list[str]:
     sizes = accumulate(r["count"] for r in steps)
     least = [r.step for r, size in zip(steps, sizes) if size <= limit] or [r.step for r in steps[:1]] or [0]
     top = counts.where(F.col("step") >= least[-1]).orderBy(F.desc("n"), "word").limit(limit).collect()
-    return sorted({piece for row in top for piece in _PIECES.findall(normalise(row["word"]))})
+    return sorted({piece for row in top for piece in pieces(row["word"])})
 
 
 def share_lexicon(docs: DataFrame, vocabulary: Vocabulary, limit: int = LEXICON_WORDS) -> str:
