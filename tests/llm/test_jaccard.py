@@ -71,6 +71,27 @@ def test_pivot_rounds_lose_no_link(docs_of, monkeypatch):
     assert found(docs_of(rows)) == brute(rows)
 
 
+def test_pairs_of_small_groups_do_not_all_meet(docs_of, monkeypatch):
+    rng = random.Random(6)
+    rows = []
+    for group in range(30):
+        base = [f"g{group}w{k}" for k in range(120)]
+        for copy in range(4):
+            words = list(base)
+            words[rng.randrange(120)] = f"new{copy}"
+            rows.append((4 * group + copy, " ".join(words)))
+    verified, verify = [], jaccard._verified
+
+    def counted(pairs, sets):
+        verified.append(pairs.count())
+        return verify(pairs, sets)
+
+    monkeypatch.setattr(jaccard, "_verified", counted)
+    assert found(docs_of(rows)) == brute(rows)
+    assert sum(verified) < 30 * 6  # all pairs of the groups
+    assert verified[-1] == 0  # the pivots have connected every group
+
+
 def test_empty_table(docs_of):
     assert found(docs_of([])) == []
 

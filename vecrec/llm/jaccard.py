@@ -19,8 +19,8 @@ with a common passage don't have.
    late in the set's order for the smallest set that has it.
 3. *Pivots.*  A group of near copies has quadratically many links but few are
    needed to connect it.  Every indexed shingle names one of its sets as
-   pivot; each set is verified against the pivot it shares most shingles with,
-   until few pairs with a common shingle are left between components.
+   pivot; each set is verified against the pivots it shares most shingles with,
+   until few pairs of components with a common shingle are left.
 4. *Rest.*  All pairs left between different components that share as many
    prefix shingles as the smaller ``l`` of the two asks for are verified.  A
    bitmap of each set, whose differing bits bound the differing shingles from
@@ -51,8 +51,10 @@ PERCENT = 80
 SCREEN = 0.1
 # Index entries that cost as much as verifying one candidate.
 VERIFY_COST = 2
-# Pivot rounds go on while more pairs per index entry are left between components and each round halves them.
-PAIRS_PER_ENTRY = 2
+# Pivots that a set is verified against in one round.
+PIVOTS = 4
+# Pivot rounds go on while more pairs of components are left per entry of the first index and each round halves them.
+PAIRS_PER_ENTRY = 0.05
 MAX_PIVOT_ROUNDS = 6
 
 
@@ -173,10 +175,10 @@ def _open_entries(index: DataFrame) -> DataFrame:
 
 
 def _pairs_left(index: DataFrame) -> tuple[int, int]:
-    """Index entries, and pairs of entries of one shingle in different components."""
+    """Index entries, and pairs of components that have a shingle in common, counted for each such shingle."""
     per_root = index.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("k"))
-    per_shingle = per_root.groupBy("shingle").agg(F.sum("k").alias("k"), F.sum(F.col("k") * F.col("k")).alias("within"))
-    row = per_shingle.agg(F.sum("k"), F.sum((F.col("k") * F.col("k") - F.col("within")) / 2)).first()
+    per_shingle = per_root.groupBy("shingle").agg(F.sum("k").alias("k"), F.count(F.lit(1)).alias("roots"))
+    row = per_shingle.agg(F.sum("k"), F.sum(F.col("roots") * (F.col("roots") - 1) / 2)).first()
     return int(row[0] or 0), int(row[1] or 0)
 
 
@@ -186,15 +188,17 @@ def link_components(sets: DataFrame) -> DataFrame:
     schema = ", ".join(f"{c} bigint" for c in _ENTRY)
     index = _open_entries(sets.select("node", "n", "common").mapInArrow(_index, schema).withColumn("root", F.col("node")))
     links = sets.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
-    before = None
+    enough = before = None
     for turn in range(MAX_PIVOT_ROUNDS):
         entries, pairs = _pairs_left(index)
-        if pairs <= PAIRS_PER_ENTRY * entries or (before and pairs > before / 2):
+        enough = PAIRS_PER_ENTRY * entries if enough is None else enough
+        if pairs <= enough or (before and pairs > before / 2):
             break
         before = pairs
         drawn = F.struct(F.xxhash64("node", F.lit(turn)).alias("draw"), F.col("node").alias("b"), F.col("root").alias("b_root"))
         met = index.join(index.groupBy("shingle").agg(F.min(drawn).alias("p")), "shingle").where("root <> p.b_root")
-        best = met.groupBy("node", "p.b").count().groupBy(F.col("node").alias("a")).agg(F.max(F.struct("count", "b")).alias("m"))
+        shared = met.groupBy("node", "p.b").count().groupBy(F.col("node").alias("a")).agg(F.collect_list(F.struct("count", "b")).alias("m"))
+        best = shared.select("a", F.explode(F.slice(F.sort_array("m", asc=False), 1, PIVOTS)).alias("m"))
         links = stored(links.union(_verified(best.select("a", "m.b"), sets)), "links")
         roots = connected_components(links)
         index = _open_entries(index.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
